@@ -86,3 +86,9 @@ def year_month_start(year: Column, month: Column) -> Column:
 def seconds_between(later: Column, earlier: Column) -> Column:
     """Exact difference of two timestamps in seconds, as a double."""
     return (F.unix_micros(later) - F.unix_micros(earlier)) / F.lit(1_000_000.0)
+
+
+def utc_date(ts: Column | str) -> Column:
+    """Calendar date of a timestamp in UTC, whatever the session time zone."""
+    days = F.floor(F.unix_micros(_col(ts)) / F.lit(86_400_000_000)).cast("int")
+    return F.date_from_unix_date(days)

@@ -49,3 +49,37 @@ def _distributed_position(df: DataFrame, order: list[Column], name: str) -> Data
         .withColumn(name, (F.col("_start") + F.col("_offset") + 1).cast("long"))
         .drop("_part", "_offset", "_start")
     )
+
+
+def with_later_minimum(
+    df: DataFrame, order_col: str, value_col: str, name: str, n_rows: int | None = None
+) -> DataFrame:
+    """Add ``name``: the minimum of ``value_col`` over rows with a strictly larger
+    ``order_col`` (NULL for the last row).  ``order_col`` must be unique.
+
+    Small tables use one descending window.  Larger ones are range-partitioned
+    on ``order_col``: each partition takes its own running minimum, and the
+    minimum of all later partitions (one number per partition) is added.
+    """
+    if n_rows is None:
+        n_rows = df.count()
+    if n_rows <= BROADCAST_MAX_ROWS:
+        w = Window.orderBy(F.col(order_col).desc()).rowsBetween(Window.unboundedPreceding, -1)
+        return df.withColumn(name, F.min(value_col).over(w))
+    parts = materialize(df.repartitionByRange(order_col)).withColumn("_part", F.spark_partition_id())
+    local = Window.partitionBy("_part").orderBy(F.col(order_col).desc()).rowsBetween(
+        Window.unboundedPreceding, -1
+    )
+    part_min = parts.groupBy("_part").agg(F.min(value_col).alias("_pmin"))
+    later = part_min.select(
+        "_part",
+        F.min("_pmin").over(
+            Window.orderBy(F.col("_part").desc()).rowsBetween(Window.unboundedPreceding, -1)
+        ).alias("_later"),
+    )
+    return (
+        parts.withColumn("_local", F.min(value_col).over(local))
+        .join(F.broadcast(later), "_part")
+        .withColumn(name, F.least("_local", "_later"))
+        .drop("_part", "_local", "_later")
+    )
