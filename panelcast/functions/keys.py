@@ -14,7 +14,7 @@ DEFAULT_SPLIT_SEED = 42
 def canonical_code(code: Column | str) -> Column:
     """A location code with surrounding white space removed and letters upper-cased."""
     c = F.col(code) if isinstance(code, str) else code
-    return F.upper(F.regexp_replace(c, r"^\s+|\s+$", ""))
+    return F.upper(F.regexp_replace(c, r"^\s+|\s+\z", ""))
 
 
 def split_key(seed: int, *parts: Column | str) -> Column:

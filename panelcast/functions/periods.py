@@ -14,9 +14,9 @@ FIRST_VALID_YEAR = 1950
 LAST_VALID_YEAR = 2100
 
 # Exact period forms per frequency code: a year, a quarter 1-4, a month 01-12.
-ANNUAL_FORM = r"^[0-9]{4}$"
-QUARTER_FORM = r"^[0-9]{4}-Q[1-4]$"
-MONTH_FORM = r"^[0-9]{4}-(0[1-9]|1[0-2])$"
+ANNUAL_FORM = r"^[0-9]{4}\z"
+QUARTER_FORM = r"^[0-9]{4}-Q[1-4]\z"
+MONTH_FORM = r"^[0-9]{4}-(0[1-9]|1[0-2])\z"
 
 
 def _col(c: Column | str) -> Column:
@@ -31,7 +31,7 @@ def trimmed_year(time: Column | str) -> Column:
     """Year of an annual period whose text, after trimming spaces, is an integer
     in the valid range; NULL otherwise (``2019.0``, ``2O19``, ``2019-Q3`` ...)."""
     t = F.trim(_col(time))
-    year = F.when(t.rlike(r"^[+-]?[0-9]+$"), t.try_cast("int"))
+    year = F.when(t.rlike(r"^[+-]?[0-9]+\z"), t.try_cast("int"))
     return F.when(in_year_range(year), year)
 
 
