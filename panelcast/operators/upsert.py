@@ -1,0 +1,108 @@
+"""A persistent keyed table kept current by merging batches of new versions.
+
+Layout under ``state_dir``:
+
+* ``versions/v=<k>/bucket=<b>/`` -- rows of bucket ``b`` as rewritten by commit ``k``;
+* ``commits/`` -- one appended file per commit: the buckets it rewrote and the
+  sources (delivery ids, stream epochs) it merged.
+
+Rows are spread over ``BUCKETS`` buckets by a hash of the key; a batch rewrites
+only the buckets its rows fall in, so the work of a merge follows the size of
+the batch rather than the size of the table.  Writing the bucket files first and
+appending the commit record last makes every merge atomic: a stop in between
+leaves an orphan folder that no reader looks at, and the rerun merges again.
+Winners are chosen with the version order of :mod:`panelcast.operators.versions`,
+which is associative, so any batching yields the same table.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from panelcast.operators.versions import latest_versions
+
+BUCKETS = 32
+
+COMMITS_SCHEMA = T.StructType([
+    T.StructField("version", T.LongType()),
+    T.StructField("kind", T.StringType()),  # 'bucket', or the kind of source merged
+    T.StructField("id", T.LongType()),
+])
+
+
+def bucket_of(key: list[str], buckets: int = BUCKETS):
+    return F.pmod(F.xxhash64(*[F.col(k) for k in key]), F.lit(buckets)).cast("int")
+
+
+class UpsertTable:
+    """A keyed table in ``state_dir`` whose rows are the latest version per key."""
+
+    def __init__(self, spark: SparkSession, state_dir: str, key: list[str], columns: list[str],
+                 buckets: int = BUCKETS):
+        self.spark = spark
+        self.state_dir = state_dir.rstrip("/")
+        self.key = key
+        self.columns = columns
+        self.buckets = buckets
+
+    def commits(self) -> DataFrame:
+        try:
+            return self.spark.read.schema(COMMITS_SCHEMA).parquet(f"{self.state_dir}/commits")
+        except Exception as err:  # no commit written yet
+            if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
+                return self.spark.createDataFrame([], COMMITS_SCHEMA)
+            raise
+
+    def merged_sources(self, kind: str = "delivery") -> DataFrame:
+        """Ids of every source of ``kind`` (delivery, epoch) already merged."""
+        return self.commits().where(F.col("kind") == kind).select(F.col("id"))
+
+    def next_version(self) -> int:
+        last = self.commits().agg(F.max("version")).first()[0]
+        return 0 if last is None else int(last) + 1
+
+    def _current_paths(self, only: list[int] | None = None) -> list[str]:
+        latest = (
+            self.commits().where(F.col("kind") == "bucket")
+            .groupBy(F.col("id").alias("bucket")).agg(F.max("version").alias("version"))
+        )
+        if only is not None:
+            latest = latest.where(F.col("bucket").isin(only))
+        # One row per bucket: at most ``buckets`` small rows reach the driver.
+        return [
+            f"{self.state_dir}/versions/v={r['version']}/bucket={r['bucket']}" for r in latest.collect()
+        ]
+
+    def read(self, only: list[int] | None = None) -> DataFrame | None:
+        """The current table (or only some of its buckets); None before the first commit."""
+        paths = self._current_paths(only)
+        if not paths:
+            return None
+        return self.spark.read.parquet(*paths).select(*self.columns)
+
+    def merge(self, incoming: DataFrame, sources: list[int], kind: str = "delivery") -> int:
+        """Merge ``incoming`` rows (with the version-order columns) and record
+        ``sources`` (ids of ``kind``) as merged in the same commit.  Returns the
+        new version."""
+        incoming = incoming.select(*self.columns).withColumn("_bucket", bucket_of(self.key, self.buckets))
+        touched = [r[0] for r in incoming.select("_bucket").distinct().collect()]
+        version = self.next_version()
+        if touched:
+            current = self.read(touched)
+            candidates = incoming
+            if current is not None:
+                base = current.withColumn("_bucket", bucket_of(self.key, self.buckets))
+                candidates = base.unionByName(incoming)
+            merged = latest_versions(candidates, self.key + ["_bucket"], self.columns, None)
+            (
+                merged.select(*self.columns, F.col("_bucket").alias("bucket"))
+                .write.mode("overwrite").partitionBy("bucket")
+                .parquet(f"{self.state_dir}/versions/v={version}")
+            )
+        record = [(version, "bucket", int(b)) for b in touched] + [(version, kind, int(s)) for s in sources]
+        self.spark.createDataFrame(record, COMMITS_SCHEMA).coalesce(1).write.mode("append").parquet(
+            f"{self.state_dir}/commits"
+        )
+        return version

@@ -252,7 +252,15 @@ def wages_grid(fit: PanelFit, horizon: tuple[int, int] = HORIZON) -> DataFrame:
 # the same recipe in plain SQL: dictionaries by row_number over counts, scaling
 # statistics over all valid rows, and the normal equations on the training rows
 # solved by Cramer's rule.  Queries append their final SELECT to this prefix.
-POOLED_TREND_SQL = """
+def pooled_trend_sql(first: int = HORIZON[0], last: int = HORIZON[1], seed: int = DEFAULT_SPLIT_SEED) -> str:
+    """The reference SQL prefix for a forecast horizon and split seed."""
+    return (
+        _POOLED_TREND_TEMPLATE.replace("range(2022, 2031)", f"range({first}, {last + 1})")
+        .replace("'42'", f"'{seed}'")
+    )
+
+
+_POOLED_TREND_TEMPLATE = """
 WITH valid_housing AS (
   SELECT LOCATION, SUBJECT, TRY_CAST(trim(TIME) AS INTEGER) AS TIME, Value
   FROM house_price_obs
@@ -371,3 +379,5 @@ WITH valid_housing AS (
   ) g, wage_scaling, wage_coef
 )
 """
+
+POOLED_TREND_SQL = pooled_trend_sql()
