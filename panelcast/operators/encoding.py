@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelcast.operators.ranking import with_position
@@ -74,6 +74,48 @@ def fit_dictionary(counts: DataFrame, label: str, index: str, count_name: str =
     return Dictionary(materialize(table), label, index, size, total)
 
 
+def fit_dictionaries(stats: DataFrame, specs: list[tuple[int, str, str]], count_name: str = "n_rows") -> list[Dictionary]:
+    """Fit several dictionaries from one materialized table of label counts.
+
+    ``stats`` has a ``_set`` column naming which label set a row counts (as from
+    grouping sets), the label columns and ``count_name``; each spec is
+    ``(set id, label column, index column)``.  Sizes come from one small
+    aggregate; sets that are small enough are ranked together by a window
+    partitioned by set, larger ones by the distributed ranking.
+    """
+    set_ids = [s for s, _, _ in specs]
+    sizes = {
+        r["_set"]: (r["_n"], r["_total"])
+        for r in stats.where(F.col("_set").isin(set_ids))
+        .groupBy("_set")
+        .agg(F.count(F.lit(1)).alias("_n"), F.sum(count_name).alias("_total"))
+        .collect()
+    }
+    out = []
+    label = F.coalesce(*[F.col(c) for _, c, _ in specs])
+    small = [s for s in set_ids if sizes.get(s, (0, 0))[0] <= BROADCAST_MAX_ROWS]
+    ranked_small = None
+    if small:
+        w = Window.partitionBy("_set").orderBy(F.col(count_name).desc(), label.asc())
+        ranked_small = materialize(
+            stats.where(F.col("_set").isin(small)).withColumn("_pos", F.row_number().over(w))
+        )
+    for set_id, col, index in specs:
+        size, total = sizes.get(set_id, (0, 0))
+        if set_id in small:
+            ranked = ranked_small.where(F.col("_set") == set_id)
+        else:
+            ranked = with_position(
+                stats.where(F.col("_set") == set_id),
+                [F.col(count_name).desc(), F.col(col).asc()], "_pos", n_rows=size,
+            )
+        table = ranked.select(col, count_name, (F.col("_pos") - 1).cast("double").alias(index))
+        if set_id not in small:
+            table = materialize(table)
+        out.append(Dictionary(table, col, index, int(size), int(total or 0)))
+    return out
+
+
 def join_small(df: DataFrame, small: DataFrame, on: str, small_rows: int, how: str = "left") -> DataFrame:
     """Join a counted, key-unique ``small`` table to ``df`` on column ``on``.
 

@@ -20,10 +20,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelcast.functions.keys import DEFAULT_SPLIT_SEED, is_training_row
-from panelcast.operators.encoding import Dictionary, count_labels, fit_dictionary
+from panelcast.operators.encoding import Dictionary, count_labels, fit_dictionaries, fit_dictionary
 from panelcast.operators.regression import LinearModel, fit_linear, regression_metrics
 from panelcast.plans.cleaning import annual_housing_rows, wage_candidates
-from panelcast.runtime import BROADCAST_MAX_ROWS, materialize
+from panelcast.runtime import BROADCAST_MAX_ROWS, materialize, persist_bounded
 
 HORIZON = (2022, 2030)
 LOCATION_INDEX = "location_index"
@@ -95,7 +95,9 @@ class PanelFit:
     def test_metrics(self) -> DataFrame:
         return regression_metrics(self.test_residuals(), "label", "prediction")
 
-    def grid(self, domains: list[DataFrame], horizon: tuple[int, int] = HORIZON) -> DataFrame:
+    def grid(
+        self, domains: list[DataFrame], horizon: tuple[int, int] = HORIZON, sizes: list[int] | None = None
+    ) -> DataFrame:
         """Score every combination of the key ``domains`` (one per key, in key order,
         each a distinct one-column table) with every year of ``horizon``.
 
@@ -107,8 +109,8 @@ class PanelFit:
         )
         small = years
         small_rows = max(0, horizon[1] - horizon[0] + 1)
-        for domain in domains[1:]:
-            n = domain.count()
+        for i, domain in enumerate(domains[1:], start=1):
+            n = sizes[i] if sizes is not None and sizes[i] is not None else domain.count()
             small_rows *= n
             small = domain.crossJoin(small)
         if small_rows <= BROADCAST_MAX_ROWS:
@@ -153,6 +155,7 @@ def _prepare(
     for key, dictionary in zip(keys, dictionaries):
         rows = dictionary.attach(rows, key, how="inner")
     rows = rows.withColumn("is_train", is_training_row(seed, *keys, "TIME"))
+    rows = persist_bounded(rows, n_rows)
     return PanelData(rows, keys, dictionaries, fill_value, n_rows, n_missing, terms)
 
 
@@ -167,12 +170,11 @@ def housing_dictionaries(valid: DataFrame) -> tuple[Dictionary, Dictionary, int,
             F.avg("Value").alias("_mean"),
         )
     )
-    loc_counts = stats.where(F.col("_set") == 1).select("LOCATION", "n_rows")
-    sub_counts = stats.where(F.col("_set") == 2).select("SUBJECT", "n_rows")
     total = stats.where(F.col("_set") == 3).select("n_rows", "_present", "_mean").first()
     n_rows, present, mean = (total[0], total[1], total[2]) if total else (0, 0, None)
-    locations = fit_dictionary(loc_counts, "LOCATION", LOCATION_INDEX)
-    subjects = fit_dictionary(sub_counts, "SUBJECT", SUBJECT_INDEX)
+    locations, subjects = fit_dictionaries(
+        stats, [(1, "LOCATION", LOCATION_INDEX), (2, "SUBJECT", SUBJECT_INDEX)]
+    )
     return locations, subjects, n_rows, n_rows - present, mean
 
 
@@ -239,7 +241,9 @@ def housing_grid(fit: PanelFit, wage_obs: DataFrame, horizon: tuple[int, int] =
     """
     locations, subjects = fit.dictionaries
     return fit.grid(
-        [wage_location_domain(wage_obs, locations), subjects.table.select("SUBJECT")], horizon
+        [wage_location_domain(wage_obs, locations), subjects.table.select("SUBJECT")],
+        horizon,
+        sizes=[None, subjects.size],
     )
 
 

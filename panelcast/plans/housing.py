@@ -83,6 +83,7 @@ def run_housing_job(
     published = read_csv(spark, panel_path, HOUSING_PANEL).withColumnRenamed(
         HOUSING_VALUE_HEADER, HOUSING_VALUE
     )
+    fit.rows.unpersist()
     return JobResult(fit, published, panel_path, quarantine_path, report_path)
 
 

@@ -121,7 +121,8 @@ def _yoy(rows: DataFrame, series: list[str]) -> DataFrame:
 HOUSE_YOY_GROWTH_SQL = ANNUAL_INDEX_SQL + """
 SELECT a.LOCATION, a.SUBJECT, a.year, a.value, p.value AS prev_value,
        CASE WHEN p.value <> 0 THEN 100 * (a.value / p.value - 1) END AS growth_pct
-FROM annual a JOIN annual p ON a.LOCATION = p.LOCATION AND a.SUBJECT = p.SUBJECT AND p.year = a.year - 1
+FROM annual a JOIN annual p ON a.LOCATION IS NOT DISTINCT FROM p.LOCATION
+  AND a.SUBJECT IS NOT DISTINCT FROM p.SUBJECT AND p.year = a.year - 1
 """
 
 
@@ -177,7 +178,8 @@ def index_rebase(spark: SparkSession, root: str, base_year: int = BASE_YEAR) ->
 
 INDEX_REBASE_SQL = ANNUAL_INDEX_SQL + """
 SELECT a.LOCATION, a.SUBJECT, a.year, 100 * a.value / b.value AS rebased
-FROM annual a JOIN annual b ON a.LOCATION = b.LOCATION AND a.SUBJECT = b.SUBJECT AND b.year = 2020
+FROM annual a JOIN annual b ON a.LOCATION IS NOT DISTINCT FROM b.LOCATION
+  AND a.SUBJECT IS NOT DISTINCT FROM b.SUBJECT AND b.year = 2020
 WHERE b.value <> 0
 """
 

@@ -182,3 +182,7 @@ SELECT 'wage_obs', LOCATION, CAST(TIME AS VARCHAR), DELIVERY_ID, c FROM (
   FROM wage_obs GROUP BY LOCATION, MEASURE, TIME, Value, FLAG_CODES, DELIVERY_ID
 ) WHERE c > 1
 """
+
+# The current panel without version counts: what the incremental and streaming
+# upserts must converge to, however their input was batched.
+CURRENT_HOUSE_PANEL_SQL = _snapshot_sql("house_price_obs", HOUSE_KEY_SQL, counts=False)

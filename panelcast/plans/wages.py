@@ -77,6 +77,7 @@ def run_wages_job(
     published = read_csv(spark, panel_path, WAGES_PANEL).withColumnRenamed(
         WAGES_VALUE_HEADER, WAGES_VALUE
     )
+    fit.rows.unpersist()
     return JobResult(fit, published, panel_path, quarantine_path, report_path)
 
 
