@@ -2,7 +2,9 @@
 
 Options are chosen so that values survive a round trip: padding is kept (Spark
 trims it on write by default), quotes inside fields are doubled as in RFC 4180,
-an empty field is NULL and an empty string is written as ``""``.
+NULL is written as an empty field and an empty string as ``""``.  On reading,
+the NULL marker is a control character that never occurs in the panels, so the
+parser's unquoted-empty value maps to NULL while ``""`` stays an empty string.
 """
 
 from __future__ import annotations
@@ -20,6 +22,9 @@ CSV_OPTIONS = {
 }
 
 
+READ_NULL_MARKER = "\u0000"
+
+
 def write_csv(
     df: DataFrame, path: str, order: list[Column] | None = None, columns: list[str] | None = None
 ) -> None:
@@ -46,6 +51,8 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     return (
         spark.read.schema(schema)
         .options(**CSV_OPTIONS)
+        .option("nullValue", READ_NULL_MARKER)
+        .option("emptyValue", "")
         .option("enforceSchema", "false")
         .option("multiLine", "true")
         .option("mode", "FAILFAST")
