@@ -46,6 +46,22 @@ class UpsertTable:
         self.key = key
         self.columns = columns
         self.buckets = buckets
+        self._latest: dict[int, int] | None = None  # bucket -> version holding it
+        self._next: int | None = None
+
+    def _load(self) -> None:
+        """Read the commit records once: the current version of each bucket (at
+        most ``buckets`` rows reach the driver) and the next version number."""
+        if self._latest is not None:
+            return
+        rows = (
+            self.commits().where(F.col("kind") == "bucket")
+            .groupBy(F.col("id").alias("bucket")).agg(F.max("version").alias("version"))
+            .collect()
+        )
+        self._latest = {int(r["bucket"]): int(r["version"]) for r in rows}
+        last = self.commits().agg(F.max("version")).first()[0]
+        self._next = 0 if last is None else int(last) + 1
 
     def commits(self) -> DataFrame:
         try:
@@ -60,19 +76,15 @@ class UpsertTable:
         return self.commits().where(F.col("kind") == kind).select(F.col("id"))
 
     def next_version(self) -> int:
-        last = self.commits().agg(F.max("version")).first()[0]
-        return 0 if last is None else int(last) + 1
+        self._load()
+        return self._next
 
     def _current_paths(self, only: list[int] | None = None) -> list[str]:
-        latest = (
-            self.commits().where(F.col("kind") == "bucket")
-            .groupBy(F.col("id").alias("bucket")).agg(F.max("version").alias("version"))
-        )
-        if only is not None:
-            latest = latest.where(F.col("bucket").isin(only))
-        # One row per bucket: at most ``buckets`` small rows reach the driver.
+        self._load()
         return [
-            f"{self.state_dir}/versions/v={r['version']}/bucket={r['bucket']}" for r in latest.collect()
+            f"{self.state_dir}/versions/v={v}/bucket={b}"
+            for b, v in sorted(self._latest.items())
+            if only is None or b in only
         ]
 
     def read(self, only: list[int] | None = None) -> DataFrame | None:
@@ -82,12 +94,12 @@ class UpsertTable:
             return None
         return self.spark.read.parquet(*paths).select(*self.columns)
 
-    def merge(self, incoming: DataFrame, sources: list[int], kind: str = "delivery") -> int:
+    def merge(self, incoming: DataFrame, sources: DataFrame | list[int], kind: str = "delivery") -> int:
         """Merge ``incoming`` rows (with the version-order columns) and record
-        ``sources`` (ids of ``kind``) as merged in the same commit.  Returns the
-        new version."""
+        ``sources`` (ids of ``kind``: a list, or a one-column DataFrame) as merged
+        in the same commit.  Returns the new version."""
         incoming = incoming.select(*self.columns).withColumn("_bucket", bucket_of(self.key, self.buckets))
-        touched = [r[0] for r in incoming.select("_bucket").distinct().collect()]
+        touched = [int(r[0]) for r in incoming.select("_bucket").distinct().collect()]
         version = self.next_version()
         if touched:
             current = self.read(touched)
@@ -101,8 +113,16 @@ class UpsertTable:
                 .write.mode("overwrite").partitionBy("bucket")
                 .parquet(f"{self.state_dir}/versions/v={version}")
             )
-        record = [(version, "bucket", int(b)) for b in touched] + [(version, kind, int(s)) for s in sources]
-        self.spark.createDataFrame(record, COMMITS_SCHEMA).coalesce(1).write.mode("append").parquet(
-            f"{self.state_dir}/commits"
-        )
+        buckets = self.spark.createDataFrame([(version, "bucket", b) for b in touched], COMMITS_SCHEMA)
+        if isinstance(sources, DataFrame):
+            merged_ids = sources.select(
+                F.lit(version).cast("long").alias("version"), F.lit(kind).alias("kind"),
+                F.col(sources.columns[0]).cast("long").alias("id"),
+            )
+        else:
+            merged_ids = self.spark.createDataFrame([(version, kind, int(i)) for i in sources], COMMITS_SCHEMA)
+        buckets.unionByName(merged_ids).coalesce(1).write.mode("append").parquet(f"{self.state_dir}/commits")
+        for b in touched:
+            self._latest[b] = version
+        self._next = version + 1
         return version

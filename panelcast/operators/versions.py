@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from panelcast.runtime import BROADCAST_MAX_ROWS
+from panelcast.runtime import BROADCAST_MAX_ROWS, spread
 
 VERSION_ORDER = ("RECEIVED_AT", "DELIVERY_ID", "Value", "FLAG_CODES")
 
@@ -28,7 +28,7 @@ def with_receipt_time(obs: DataFrame, deliveries: DataFrame, how: str = "left")
     stamps = deliveries.select("DELIVERY_ID", "RECEIVED_AT")
     if deliveries.count() <= BROADCAST_MAX_ROWS:
         stamps = F.broadcast(stamps)
-    return obs.join(stamps, "DELIVERY_ID", how)
+    return spread(obs).join(stamps, "DELIVERY_ID", how)
 
 
 def latest_versions(stamped: DataFrame, key: list[str], payload: list[str], count_name: str | None = "n_versions") -> DataFrame:

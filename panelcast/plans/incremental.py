@@ -3,15 +3,15 @@
 from __future__ import annotations
 
 import math
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelcast.operators.ranking import with_position
 from panelcast.operators.upsert import UpsertTable
-from panelcast.operators.versions import with_receipt_time
 from panelcast.plans.snapshots import HOUSE_COLUMNS, HOUSE_KEY
-from panelcast.runtime import BROADCAST_MAX_ROWS, materialize, run_path
+from panelcast.runtime import BROADCAST_MAX_ROWS, materialize, run_path, spread
 from panelcast.sources.tables import Tables
 
 DEFAULT_BATCHES = 6
@@ -42,8 +42,11 @@ def merge_in_arrival_order(
     """Merge pending deliveries into the table in ``state_dir`` in order of receipt
     time, then delivery id, ``batch_size`` deliveries per commit.
 
-    Already merged deliveries are skipped, so a run stopped at any point (or
-    limited by ``max_batches``) continues where it stopped when called again.
+    The pending observations are stamped with their receipt time and batch
+    number in one pass and staged partitioned by batch, so each commit reads
+    only its own rows.  Already merged deliveries are skipped, so a run stopped
+    at any point (or limited by ``max_batches``) continues where it stopped when
+    called again.
     """
     table = UpsertTable(spark, state_dir, HOUSE_KEY, HOUSE_COLUMNS)
     pending = pending_deliveries(obs, deliveries, table)
@@ -55,16 +58,15 @@ def merge_in_arrival_order(
     positioned = with_position(pending, order, "_pos", n_rows=n).withColumn(
         "_batch", ((F.col("_pos") - 1) / batch_size).cast("long")
     )
-    positioned = materialize(positioned.select("DELIVERY_ID", "_batch"))
+    batches = materialize(positioned.select("DELIVERY_ID", "RECEIVED_AT", "_batch"))
+    stage = f"{state_dir}/staging/{uuid.uuid4().hex}"
+    lookup = F.broadcast(batches) if n <= BROADCAST_MAX_ROWS else batches
+    spread(obs).join(lookup, "DELIVERY_ID").write.partitionBy("_batch").parquet(stage)
     n_batches = math.ceil(n / batch_size)
     for b in range(n_batches if max_batches is None else min(n_batches, max_batches)):
-        # One batch of ids (at most ``batch_size``) is the commit record.
-        ids = [r[0] for r in positioned.where(F.col("_batch") == b).select("DELIVERY_ID").collect()]
-        id_table = spark.createDataFrame([(i,) for i in ids], "DELIVERY_ID long")
-        if len(ids) <= BROADCAST_MAX_ROWS:
-            id_table = F.broadcast(id_table)
-        rows = obs.join(id_table, "DELIVERY_ID", "left_semi")
-        table.merge(with_receipt_time(rows, deliveries), ids)
+        ids = batches.where(F.col("_batch") == b).select("DELIVERY_ID")
+        rows = spark.read.parquet(stage).where(F.col("_batch") == b)
+        table.merge(rows, ids)
     return table
 
 

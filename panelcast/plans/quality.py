@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from panelcast.functions.keys import canonical_code, flag_list
 from panelcast.functions.periods import MONTH_FORM, QUARTER_FORM, ANNUAL_FORM, in_year_range
 from panelcast.operators.ranking import with_position
-from panelcast.runtime import BROADCAST_MAX_ROWS, output_path
+from panelcast.runtime import BROADCAST_MAX_ROWS, output_path, spread
 from panelcast.sources.tables import Tables
 
 
@@ -169,19 +169,23 @@ def quarantine_reason(known_subject):
 
 
 def quarantine_house_obs(spark: SparkSession, root: str) -> DataFrame:
-    """Validate every loaded housing row; passing rows and quarantined rows are
-    written to separate tables, and every row is returned with its reason."""
+    """Validate every loaded housing row, in one pass.
+
+    Rows are written once, split by outcome into ``status=passed`` and
+    ``status=quarantined`` below the output folder (each a table of its own);
+    the returned rows are read back from them, every input row with its reason.
+    """
     t = Tables(spark, root)
     subjects = _small(t.subject_codes.select("SUBJECT").distinct().withColumn("_known", F.lit(True)))
     checked = (
-        t.house_price_obs.join(subjects, "SUBJECT", "left")
+        spread(t.house_price_obs).join(subjects, "SUBJECT", "left")
         .withColumn("reason", quarantine_reason(F.col("_known").isNotNull()))
         .select(*t.house_price_obs.columns, "reason")
     )
     base = output_path(spark, "quarantine_house_obs")
-    checked.where(F.col("reason").isNull()).drop("reason").write.mode("overwrite").parquet(f"{base}/passed")
-    checked.where(F.col("reason").isNotNull()).write.mode("overwrite").parquet(f"{base}/quarantined")
-    return checked
+    status = F.when(F.col("reason").isNull(), "passed").otherwise("quarantined")
+    checked.withColumn("status", status).write.mode("overwrite").partitionBy("status").parquet(base)
+    return spark.read.parquet(base).select(*t.house_price_obs.columns, "reason")
 
 
 QUARANTINE_HOUSE_OBS_SQL = """

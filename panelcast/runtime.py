@@ -41,6 +41,20 @@ def persist_bounded(df: DataFrame, n_rows: int) -> DataFrame:
     return df
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Hash-distribute ``df`` over all cores when its scan yields fewer partitions.
+
+    A small input file is one split, so everything before the first shuffle
+    (joins, parsing, map-side aggregation) would run in a single task.  Large
+    inputs arrive in many splits and pass through unchanged.  Hashing all
+    columns keeps the distribution deterministic when a task is retried.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores, *[df[c] for c in df.columns])
+
+
 def shared_dir(spark: SparkSession) -> str:
     """Return the shared checkpoint folder, creating a private one only locally."""
     sc = spark.sparkContext
