@@ -107,7 +107,10 @@ class UpsertTable:
             if current is not None:
                 base = current.withColumn("_bucket", bucket_of(self.key, self.buckets))
                 candidates = base.unionByName(incoming)
-            merged = latest_versions(candidates, self.key + ["_bucket"], self.columns, None)
+            # Clustering by bucket satisfies the grouping on (key, bucket), so the
+            # winner is picked with one shuffle and one sort.
+            clustered = candidates.repartition(len(touched), "_bucket")
+            merged = latest_versions(clustered, self.key + ["_bucket"], self.columns, None)
             (
                 merged.select(*self.columns, F.col("_bucket").alias("bucket"))
                 .write.mode("overwrite").partitionBy("bucket")

@@ -14,7 +14,7 @@ from panelcast.plans.snapshots import HOUSE_COLUMNS, HOUSE_KEY
 from panelcast.runtime import BROADCAST_MAX_ROWS, materialize, run_path, spread
 from panelcast.sources.tables import Tables
 
-DEFAULT_BATCHES = 6
+DEFAULT_BATCHES = 4
 
 
 def pending_deliveries(obs: DataFrame, deliveries: DataFrame, table: UpsertTable) -> DataFrame:
