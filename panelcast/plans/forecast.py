@@ -256,10 +256,17 @@ def wages_grid(fit: PanelFit, horizon: tuple[int, int] = HORIZON) -> DataFrame:
 # the same recipe in plain SQL: dictionaries by row_number over counts, scaling
 # statistics over all valid rows, and the normal equations on the training rows
 # solved by Cramer's rule.  Queries append their final SELECT to this prefix.
-def pooled_trend_sql(first: int = HORIZON[0], last: int = HORIZON[1], seed: int = DEFAULT_SPLIT_SEED) -> str:
-    """The reference SQL prefix for a forecast horizon and split seed."""
+def pooled_trend_sql(
+    first: int = HORIZON[0],
+    last: int = HORIZON[1],
+    seed: int = DEFAULT_SPLIT_SEED,
+    housing_fit_rows: str = "is_train",
+) -> str:
+    """The reference SQL prefix for a forecast horizon and split seed;
+    ``housing_fit_rows`` is the SQL condition choosing the housing rows to fit on."""
     return (
         _POOLED_TREND_TEMPLATE.replace("range(2022, 2031)", f"range({first}, {last + 1})")
+        .replace("{housing_fit_rows}", housing_fit_rows)
         .replace("'42'", f"'{seed}'")
     )
 
@@ -306,7 +313,7 @@ WITH valid_housing AS (
          covar_pop(z2, z2) AS a22, covar_pop(z2, z3) AS a23, covar_pop(z3, z3) AS a33,
          covar_pop(z1, Value) AS b1, covar_pop(z2, Value) AS b2, covar_pop(z3, Value) AS b3,
          avg(z1) AS mz1, avg(z2) AS mz2, avg(z3) AS mz3, avg(Value) AS my
-  FROM housing_z WHERE is_train
+  FROM housing_z WHERE {housing_fit_rows}
 ), housing_det AS (
   SELECT *, a11 * (a22 * a33 - a23 * a23) - a12 * (a12 * a33 - a23 * a13)
             + a13 * (a12 * a23 - a22 * a13) AS d

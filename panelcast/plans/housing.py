@@ -22,6 +22,7 @@ from panelcast.plans.forecast import (
     HORIZON,
     POOLED_TREND_SQL,
     PanelFit,
+    pooled_trend_sql,
     fit_housing,
     housing_grid,
     panel_order,
@@ -274,6 +275,14 @@ def housing_backtest(spark: SparkSession, root: str, last_train_year: int = 2017
     )
 
 
+HOUSING_BACKTEST_SQL = pooled_trend_sql(housing_fit_rows="TIME <= 2017") + """
+SELECT TIME AS year, count(*) AS n_rows, avg((Value - prediction) * (Value - prediction)) AS mse,
+       sqrt(avg((Value - prediction) * (Value - prediction))) AS rmse,
+       avg(CASE WHEN Value <> 0 THEN abs(Value - prediction) / abs(Value) END) AS mean_abs_pct_error
+FROM housing_scored WHERE TIME > 2017 GROUP BY TIME
+"""
+
+
 def export_panel_csv(spark: SparkSession, root: str) -> DataFrame:
     """Publish the housing and wage outputs as CSV and return the housing file read back."""
     from panelcast.plans.wages import run_wages_job

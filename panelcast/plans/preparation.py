@@ -86,7 +86,7 @@ def measure_correlations(spark: SparkSession, root: str) -> DataFrame:
     return housing.unionByName(wage)
 
 
-def _corr_sql(table: str, x: str) -> str:
+def _corr_sql(x: str) -> str:
     return (
         f"CASE WHEN var_pop({x}) > 0 AND var_pop(Value) > 0 "
         f"THEN covar_pop({x}, Value) / sqrt(var_pop({x}) * var_pop(Value)) END"
@@ -94,10 +94,10 @@ def _corr_sql(table: str, x: str) -> str:
 
 
 MEASURE_CORRELATIONS_SQL = POOLED_TREND_SQL + f"""
-SELECT 'housing' AS dataset, 'year' AS feature, {_corr_sql('housing_rows', 'TIME')} AS corr FROM housing_rows
-UNION ALL SELECT 'housing', 'location_index', {_corr_sql('housing_rows', 'location_index')} FROM housing_rows
-UNION ALL SELECT 'wages', 'year', {_corr_sql('wage_rows', 'TIME')} FROM wage_rows
-UNION ALL SELECT 'wages', 'location_index', {_corr_sql('wage_rows', 'location_index')} FROM wage_rows
+SELECT 'housing' AS dataset, 'year' AS feature, {_corr_sql('TIME')} AS corr FROM housing_rows
+UNION ALL SELECT 'housing', 'location_index', {_corr_sql('location_index')} FROM housing_rows
+UNION ALL SELECT 'wages', 'year', {_corr_sql('TIME')} FROM wage_rows
+UNION ALL SELECT 'wages', 'location_index', {_corr_sql('location_index')} FROM wage_rows
 """
 
 
@@ -231,3 +231,40 @@ def input_profile(spark: SparkSession, root: str) -> DataFrame:
     return profile_columns(t.house_price_obs, "house_price_obs").unionByName(
         profile_columns(t.wage_obs, "wage_obs")
     )
+
+
+def _profile_sql(table: str, columns: list[tuple[str, str]]) -> str:
+    parts = []
+    for name, dtype in columns:
+        if dtype == "string":
+            stats = "NULL::DOUBLE, NULL::DOUBLE, min({c}), max({c})"
+        else:
+            text = (
+                "CASE WHEN {f}({c}) IS NULL THEN NULL WHEN isnan({f}({c})::DOUBLE) THEN 'NaN' "
+                "ELSE CAST({f}({c}) AS VARCHAR) END"
+            )
+            stats = (
+                "avg({c})::DOUBLE, stddev_samp({c})::DOUBLE, "
+                + text.replace("{f}", "min") + ", " + text.replace("{f}", "max")
+            )
+        parts.append(
+            f"SELECT '{table}' AS table_name, '{name}' AS column_name, '{dtype}' AS dtype, "
+            f"count({name}) AS n, " + stats.replace("{c}", name) + f" FROM {table}"
+        )
+    return "\nUNION ALL\n".join(parts)
+
+
+# Reference SQL of the column profile; the column list mirrors the declared schemas.
+INPUT_PROFILE_SQL = (
+    "SELECT table_name, column_name, dtype, n, mean, stddev, min_value, max_value FROM (\n"
+    + _profile_sql("house_price_obs", [
+        ("LOCATION", "string"), ("SUBJECT", "string"), ("MEASURE", "string"), ("FREQUENCY", "string"),
+        ("TIME", "string"), ("Value", "double"), ("FLAG_CODES", "string"), ("DELIVERY_ID", "bigint"),
+    ])
+    + "\nUNION ALL\n"
+    + _profile_sql("wage_obs", [
+        ("LOCATION", "string"), ("MEASURE", "string"), ("TIME", "int"), ("Value", "double"),
+        ("FLAG_CODES", "string"), ("DELIVERY_ID", "bigint"),
+    ])
+    + "\n) t(table_name, column_name, dtype, n, mean, stddev, min_value, max_value)"
+)

@@ -27,6 +27,8 @@ CASES = [
     (housing.forecast_history_overlap, housing.FORECAST_HISTORY_OVERLAP_SQL),
     (housing.scaled_housing_features, housing.SCALED_HOUSING_FEATURES_SQL),
     (housing.export_panel_csv, housing.HOUSING_OUTPUT_SQL),
+    (housing.housing_backtest, housing.HOUSING_BACKTEST_SQL),
+    (preparation.input_profile, preparation.INPUT_PROFILE_SQL),
     (preparation.location_dictionary, preparation.LOCATION_DICTIONARY_SQL),
     (preparation.subject_dictionary, preparation.SUBJECT_DICTIONARY_SQL),
     (preparation.imputation_values, preparation.IMPUTATION_VALUES_SQL),
