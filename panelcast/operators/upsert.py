@@ -6,9 +6,10 @@ Layout under ``state_dir``:
 * ``commits/`` -- one appended file per commit: the buckets it rewrote and the
   sources (delivery ids, stream epochs) it merged.
 
-Rows are spread over ``BUCKETS`` buckets by a hash of the key; a batch rewrites
-only the buckets its rows fall in, so the work of a merge follows the size of
-the batch rather than the size of the table.  Writing the bucket files first and
+Rows are spread over hash buckets of the key; a batch rewrites only the buckets
+its rows fall in.  The bucket count is chosen when the table is created (callers
+size it from the data, so a bucket stays a few million rows) and recorded in the
+commit log, so every later run uses the same layout.  Writing the bucket files first and
 appending the commit record last makes every merge atomic: a stop in between
 leaves an orphan folder that no reader looks at, and the rerun merges again.
 Winners are chosen with the version order of :mod:`panelcast.operators.versions`,
@@ -23,7 +24,14 @@ from pyspark.sql import types as T
 
 from panelcast.operators.versions import latest_versions
 
-BUCKETS = 32
+BUCKETS = 32  # default bucket count of a new table
+ROWS_PER_BUCKET = 2_000_000
+MAX_BUCKETS = 8192
+
+
+def buckets_for(n_rows: int) -> int:
+    """Bucket count for a table of about ``n_rows`` rows."""
+    return int(min(MAX_BUCKETS, max(BUCKETS, -(-n_rows // ROWS_PER_BUCKET))))
 
 COMMITS_SCHEMA = T.StructType([
     T.StructField("version", T.LongType()),
@@ -40,12 +48,13 @@ class UpsertTable:
     """A keyed table in ``state_dir`` whose rows are the latest version per key."""
 
     def __init__(self, spark: SparkSession, state_dir: str, key: list[str], columns: list[str],
-                 buckets: int = BUCKETS):
+                 buckets: int | None = None):
         self.spark = spark
         self.state_dir = state_dir.rstrip("/")
         self.key = key
         self.columns = columns
-        self.buckets = buckets
+        self.buckets = buckets or BUCKETS  # replaced by the recorded count of an existing table
+        self._record_buckets = False
         self._latest: dict[int, int] | None = None  # bucket -> version holding it
         self._next: int | None = None
 
@@ -60,8 +69,14 @@ class UpsertTable:
             .collect()
         )
         self._latest = {int(r["bucket"]): int(r["version"]) for r in rows}
-        last = self.commits().agg(F.max("version")).first()[0]
+        last, recorded = self.commits().agg(
+            F.max("version"), F.max(F.when(F.col("kind") == "buckets", F.col("id")))
+        ).first()
         self._next = 0 if last is None else int(last) + 1
+        if recorded is not None:
+            self.buckets = int(recorded)
+        else:
+            self._record_buckets = True
 
     def commits(self) -> DataFrame:
         try:
@@ -98,9 +113,9 @@ class UpsertTable:
         """Merge ``incoming`` rows (with the version-order columns) and record
         ``sources`` (ids of ``kind``: a list, or a one-column DataFrame) as merged
         in the same commit.  Returns the new version."""
+        version = self.next_version()
         incoming = incoming.select(*self.columns).withColumn("_bucket", bucket_of(self.key, self.buckets))
         touched = [int(r[0]) for r in incoming.select("_bucket").distinct().collect()]
-        version = self.next_version()
         if touched:
             current = self.read(touched)
             candidates = incoming
@@ -116,7 +131,10 @@ class UpsertTable:
                 .write.mode("overwrite").partitionBy("bucket")
                 .parquet(f"{self.state_dir}/versions/v={version}")
             )
-        buckets = self.spark.createDataFrame([(version, "bucket", b) for b in touched], COMMITS_SCHEMA)
+        layout = [(version, "buckets", self.buckets)] if self._record_buckets else []
+        buckets = self.spark.createDataFrame(
+            layout + [(version, "bucket", b) for b in touched], COMMITS_SCHEMA
+        )
         if isinstance(sources, DataFrame):
             merged_ids = sources.select(
                 F.lit(version).cast("long").alias("version"), F.lit(kind).alias("kind"),
@@ -128,4 +146,5 @@ class UpsertTable:
         for b in touched:
             self._latest[b] = version
         self._next = version + 1
+        self._record_buckets = False
         return version

@@ -46,6 +46,14 @@ class PanelData:
     def features(self) -> list[str]:
         return [d.index for d in self.dictionaries] + ["TIME"]
 
+    def persisted(self) -> "PanelData":
+        """The same panel with its rows kept for reuse when their counted size
+        allows; for jobs that make several passes and release them at the end."""
+        return PanelData(
+            persist_bounded(self.rows, self.n_rows), self.keys, self.dictionaries, self.fill_value,
+            self.n_rows, self.n_missing, self.terms,
+        )
+
     def fit(self, train: Column | None = None) -> "PanelFit":
         """Fit the pooled trend on the rows where ``train`` holds (default: the hash split)."""
         train = F.col("is_train") if train is None else train
@@ -155,7 +163,6 @@ def _prepare(
     for key, dictionary in zip(keys, dictionaries):
         rows = dictionary.attach(rows, key, how="inner")
     rows = rows.withColumn("is_train", is_training_row(seed, *keys, "TIME"))
-    rows = persist_bounded(rows, n_rows)
     return PanelData(rows, keys, dictionaries, fill_value, n_rows, n_missing, terms)
 
 

@@ -70,7 +70,7 @@ def run_housing_job(
     """
     quarantine_path = f"{out_dir}/quarantine"
     housing_rejects(housing_obs).write.mode("overwrite").parquet(quarantine_path)
-    fit = fit_housing(housing_obs, seed)
+    fit = prepare_housing(housing_obs, seed).persisted().fit()
     report_path = f"{out_dir}/report"
     model_report(fit).write.mode("overwrite").parquet(report_path)
     panel = housing_output(fit, wage_obs, horizon)

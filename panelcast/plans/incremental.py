@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelcast.operators.ranking import with_position
-from panelcast.operators.upsert import UpsertTable
+from panelcast.operators.upsert import UpsertTable, buckets_for
 from panelcast.plans.snapshots import HOUSE_COLUMNS, HOUSE_KEY
 from panelcast.runtime import BROADCAST_MAX_ROWS, materialize, run_path, spread
 from panelcast.sources.tables import Tables
@@ -62,6 +62,10 @@ def merge_in_arrival_order(
     stage = f"{state_dir}/staging/{uuid.uuid4().hex}"
     lookup = F.broadcast(batches) if n <= BROADCAST_MAX_ROWS else batches
     spread(obs).join(lookup, "DELIVERY_ID").write.partitionBy("_batch").parquet(stage)
+    # A new table is sized from the rows to merge; an existing one keeps its layout.
+    table = UpsertTable(
+        spark, state_dir, HOUSE_KEY, HOUSE_COLUMNS, buckets=buckets_for(spark.read.parquet(stage).count())
+    )
     n_batches = math.ceil(n / batch_size)
     for b in range(n_batches if max_batches is None else min(n_batches, max_batches)):
         ids = batches.where(F.col("_batch") == b).select("DELIVERY_ID")

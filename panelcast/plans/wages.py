@@ -17,6 +17,7 @@ from panelcast.plans.forecast import (
     POOLED_TREND_SQL,
     PanelFit,
     fit_wages,
+    prepare_wages,
     panel_order,
     wages_grid,
 )
@@ -60,7 +61,7 @@ def run_wages_job(
     """
     from panelcast.plans.housing import model_report
 
-    fit = fit_wages(wage_obs, housing_obs, seed)
+    fit = prepare_wages(wage_obs, housing_obs, seed).persisted().fit()
     quarantine_path = f"{out_dir}/quarantine"
     wage_rejects(wage_obs, fit).write.mode("overwrite").parquet(quarantine_path)
     report_path = f"{out_dir}/report"
