@@ -9,6 +9,9 @@ the wrong table; ``CCC`` exists only in housing, so it gets no forecast.
 from __future__ import annotations
 
 import pytest
+from pyspark.ml import Pipeline
+from pyspark.ml.feature import StandardScaler, VectorAssembler
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import functions as F
 
 from panelcast.functions.stats import pearson
@@ -17,6 +20,7 @@ from panelcast.plans import forecast as fc
 from panelcast.plans.housing import housing_output
 from panelcast.plans.wages import wages_output
 from panelcast.sources.schemas import HOUSE_PRICE_OBS, WAGE_OBS
+from panelcast.sources.tables import Tables
 
 TOL = 1e-6
 
@@ -137,3 +141,19 @@ def test_housing_forecast_and_output(tables, house_fit):
         for r in out.groupBy("LOCATION", "SUBJECT", "TIME").count().where("count > 1").collect()
     )
     assert twice == [("BBB", "NOMINAL", 2022), ("BBB", "REAL", 2022)]
+
+
+def test_fit_agrees_with_mllib_on_the_housing_panel(spark, small_root):
+    """The one-aggregate fit gives MLlib's answer for the same scaled features and rows."""
+    data = fc.prepare_housing(Tables(spark, small_root).house_price_obs)
+    fit = data.fit()
+    features = ["location_index", "subject_index", "TIME"]
+    rows = data.rows.withColumn("TIME", F.col("TIME").cast("double"))
+    scaling = Pipeline(stages=[
+        VectorAssembler(inputCols=features, outputCol="raw"),
+        StandardScaler(inputCol="raw", outputCol="z", withMean=True, withStd=True),
+    ]).fit(rows)
+    scaled = scaling.transform(rows)
+    model = LinearRegression(featuresCol="z", labelCol="Value", solver="normal").fit(scaled.where("is_train"))
+    assert list(model.coefficients) == pytest.approx(list(fit.model.coefficients), rel=1e-6, abs=1e-6)
+    assert model.intercept == pytest.approx(fit.model.intercept, rel=1e-9)
