@@ -552,3 +552,47 @@ SELECT FREQUENCY, TIME,
 FROM house_price_obs
 """
 
+
+
+def per_series_backtest(spark: SparkSession, root: str, last_train_year: int = 2017) -> DataFrame:
+    """Time-ordered holdout of the per-series trends, comparable with the pooled
+    housing backtest: each series (current annual index rows) is fitted on its
+    years up to ``last_train_year`` and scores its later years.
+
+    Series with fewer than two distinct training years are not scored.  The fit
+    is a window aggregate per series, so rows and trends are never joined.
+    """
+    rows = annual_index_rows(Tables(spark, root))
+    train = F.col("year") <= last_train_year
+    w = Window.partitionBy(*SERIES)
+    y, x = F.when(train, F.col("value")), F.when(train, F.col("year").cast("double"))
+    fitted = (
+        rows.withColumn("_slope", F.regr_slope(y, x).over(w))
+        .withColumn("_intercept", F.regr_intercept(y, x).over(w))
+        .withColumn("_years", F.size(F.collect_set(F.when(train, F.col("year"))).over(w)))
+        .where(~train & (F.col("_years") >= 2))
+        .withColumn("_e", F.col("value") - (F.col("_intercept") + F.col("_slope") * F.col("year")))
+    )
+    return (
+        fitted.groupBy("year")
+        .agg(
+            F.count(F.lit(1)).alias("n_rows"),
+            F.avg(F.col("_e") * F.col("_e")).alias("mse"),
+            F.avg(F.when(F.col("value") != 0, F.abs("_e") / F.abs("value"))).alias("mean_abs_pct_error"),
+        )
+        .select("year", "n_rows", "mse", F.sqrt("mse").alias("rmse"), "mean_abs_pct_error")
+    )
+
+
+PER_SERIES_BACKTEST_SQL = ANNUAL_INDEX_SQL + """
+, fitted AS (
+  SELECT *, regr_slope(CASE WHEN year <= 2017 THEN value END, CASE WHEN year <= 2017 THEN year END) OVER w AS slope,
+         regr_intercept(CASE WHEN year <= 2017 THEN value END, CASE WHEN year <= 2017 THEN year END) OVER w AS icpt,
+         count(DISTINCT CASE WHEN year <= 2017 THEN year END) OVER w AS n_train
+  FROM annual WINDOW w AS (PARTITION BY LOCATION, SUBJECT)
+)
+SELECT year, count(*) AS n_rows, avg(power(value - (icpt + slope * year), 2)) AS mse,
+       sqrt(avg(power(value - (icpt + slope * year), 2))) AS rmse,
+       avg(CASE WHEN value <> 0 THEN abs(value - (icpt + slope * year)) / abs(value) END) AS mean_abs_pct_error
+FROM fitted WHERE year > 2017 AND n_train >= 2 GROUP BY year
+"""

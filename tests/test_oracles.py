@@ -69,6 +69,7 @@ CASES = [
     (panels.wage_trend_by_location, panels.WAGE_TREND_BY_LOCATION_SQL),
     (panels.growth_correlation_by_location, panels.GROWTH_CORRELATION_BY_LOCATION_SQL),
     (panels.value_outliers, panels.VALUE_OUTLIERS_SQL),
+    (panels.per_series_backtest, panels.PER_SERIES_BACKTEST_SQL),
     (quality.normalize_location_codes, quality.NORMALIZE_LOCATION_CODES_SQL),
     (quality.unknown_locations, quality.UNKNOWN_LOCATIONS_SQL),
     (quality.location_row_share, quality.LOCATION_ROW_SHARE_SQL),
