@@ -93,7 +93,7 @@ def revision_summary(spark: SparkSession, root: str) -> DataFrame:
     """Per housing key with two or more distinct values: first and latest value,
     number of distinct values and the largest jump between consecutive versions."""
     t = Tables(spark, root)
-    stamped = with_receipt_time(t.house_price_obs, t.deliveries).where(
+    stamped = with_receipt_time(t.house_price_obs, t.deliveries, spread_input=False).where(
         F.col("Value").isNotNull() & ~F.isnan("Value")
     )
     # Exact repeats of a version collapse first (a partial aggregate), so the
