@@ -4,8 +4,11 @@ Observation streams are stamped with their delivery's receipt time and counted
 per (dataset, day, delivery).  The running counts live in the query's
 checkpointed state, one row per delivery, so a restart resumes without loss or
 double counting; no watermark is used, so a late delivery is counted on its own
-arrival day however late it comes.  The sink rewrites the complete count table
-each trigger; the day totals are a small aggregate over it.
+arrival day however late it comes.
+
+The query runs in update mode: each trigger writes only the counts that changed,
+into a folder named by its epoch (rewritten whole if the epoch is replayed after
+a restart).  Readers take the latest count of every delivery and sum per day.
 """
 
 from __future__ import annotations
@@ -34,11 +37,11 @@ def start_delivery_volume(
     available_now: bool = True,
 ) -> StreamingQuery:
     def publish(batch: DataFrame, epoch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(out_path)
+        batch.write.mode("overwrite").parquet(f"{out_path}/epoch={epoch_id}")
 
     writer = (
         delivery_counts(housing, wages, deliveries)
-        .writeStream.outputMode("complete")
+        .writeStream.outputMode("update")
         .foreachBatch(publish)
         .option("checkpointLocation", checkpoint)
     )
@@ -49,7 +52,10 @@ def start_delivery_volume(
 
 def daily_volume(spark: SparkSession, out_path: str) -> DataFrame:
     """Rows and distinct deliveries per dataset and arrival day, from the sink."""
-    counts = spark.read.parquet(out_path)
+    updates = spark.read.parquet(out_path)
+    counts = updates.groupBy("DATASET", "day", "DELIVERY_ID").agg(
+        F.max_by("n_rows", "epoch").alias("n_rows")
+    )
     return counts.groupBy("DATASET", "day").agg(
         F.sum("n_rows").cast("long").alias("n_rows"),
         F.count(F.lit(1)).alias("n_deliveries"),
