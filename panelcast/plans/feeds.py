@@ -218,9 +218,7 @@ def loaded_table(spark: SparkSession, base: DataFrame, state_dir: str, dataset:
     )
     ledger = _read_or_empty(spark, f"{state_dir}/ledger", LEDGER_SCHEMA)
     committed = ledger.where(F.col("DATASET") == dataset).select("batch").distinct()
-    appended = _read_or_empty(spark, f"{state_dir}/{dataset}", schema).join(
-        F.broadcast(committed), "batch", "left_semi"
-    )
+    appended = _read_or_empty(spark, f"{state_dir}/{dataset}", schema).join(committed, "batch", "left_semi")
     return base.unionByName(appended.drop("batch"))
 
 
