@@ -49,8 +49,12 @@ def spread(df: DataFrame) -> DataFrame:
     inputs arrive in many splits and pass through unchanged.  Hashing all
     columns keeps the distribution deterministic when a task is retried.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:  # sessions without RDD access keep the plan as it is
+        return df
+    if splits >= cores:
         return df
     return df.repartition(cores, *[df[c] for c in df.columns])
 
