@@ -95,7 +95,13 @@ def materialize(df: DataFrame) -> DataFrame:
     the copy is computed once, survives executor loss and cuts the lineage.
     """
     shared_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    # Without a persisted input the checkpoint computes the plan twice: once
+    # to count, once to write the files.
+    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return kept.checkpoint(eager=True)
+    finally:
+        kept.unpersist()
 
 
 def local_path(path: str) -> str:
