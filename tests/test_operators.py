@@ -17,8 +17,10 @@ from panelcast.operators.encoding import count_labels, fit_dictionary
 from panelcast.operators.ranking import with_later_minimum, with_position
 from panelcast.operators.regression import EmptyTrainingSet, fit_linear, regression_metrics
 from panelcast.operators.versions import latest_versions
+from panelcast.plans import forecast as fc
 from panelcast.sources.csv_io import read_csv, write_csv
 from panelcast.sources.schemas import HOUSING_PANEL, HOUSING_VALUE_HEADER
+from panelcast.sources.tables import Tables
 
 
 def test_dictionary_orders_by_count_then_code_point(spark):
@@ -144,3 +146,15 @@ def test_latest_version_order(spark):
     assert got["k5"]["DELIVERY_ID"] == 7
     assert got[None]["Value"] == 3.0 and got[None]["n_versions"] == 1
     assert got["k3"]["n_versions"] == 3
+
+
+def test_large_dictionary_path_gives_the_same_fit(spark, small_root, monkeypatch):
+    obs = Tables(spark, small_root).house_price_obs
+    small = fc.fit_housing(obs)
+    monkeypatch.setattr(encoding, "BROADCAST_MAX_ROWS", 3)
+    monkeypatch.setattr(ranking, "BROADCAST_MAX_ROWS", 3)
+    large = fc.fit_housing(obs)
+    for a, b in zip(small.dictionaries, large.dictionaries):
+        assert sorted(map(tuple, a.table.collect())) == sorted(map(tuple, b.table.collect()))
+    assert large.model.coefficients == pytest.approx(small.model.coefficients, rel=1e-12)
+    assert large.rows.count() == small.rows.count()
