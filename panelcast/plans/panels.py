@@ -17,7 +17,7 @@ from panelcast.operators.versions import number_value
 from panelcast.plans.cleaning import annual_housing_rows
 from panelcast.plans.snapshots import house_snapshot, wage_snapshot
 from panelcast.runtime import BROADCAST_MAX_ROWS, output_path
-from panelcast.sources.csv_io import write_csv
+from panelcast.sources.csv_io import read_csv, write_csv
 from panelcast.sources.tables import Tables
 
 SERIES = ["LOCATION", "SUBJECT"]
@@ -28,6 +28,7 @@ TOP_K = 10
 # Salt buckets for per-year rankings: each year's candidates are first cut to the
 # top k within each bucket, so no single task ranks a whole year.
 RANK_BUCKETS = 64
+SERIES_FORECAST_SCHEMA = "LOCATION string, SUBJECT string, year int, value double, is_forecast boolean"
 
 
 def annual_index_rows(t: Tables) -> DataFrame:
@@ -364,7 +365,7 @@ def per_series_forecast(spark: SparkSession, root: str, horizon: tuple[int, int]
     out = history.unionByName(forecast)
     path = output_path(spark, "per_series_forecast")
     write_csv(out, path, order=[F.col(c).asc() for c in SERIES] + [F.col("year"), F.col("is_forecast")])
-    return out
+    return read_csv(spark, path, SERIES_FORECAST_SCHEMA)
 
 
 PER_SERIES_FORECAST_SQL = TRENDS_SQL + """

@@ -43,7 +43,7 @@ def write_csv(
     df.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
 
 
-def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+def read_csv(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame:
     """Read CSV written by :func:`write_csv` with a declared schema.
 
     The header must name the schema's columns exactly; types are never inferred.
