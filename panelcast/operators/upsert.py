@@ -118,7 +118,10 @@ class UpsertTable:
         touched = [int(r[0]) for r in incoming.select("_bucket").distinct().collect()]
         if touched:
             current = self.read(touched)
-            candidates = incoming
+            # The batch is first reduced to one candidate per key by a map-side
+            # combined aggregate, so a key holding a large share of the batch
+            # reaches the clustering below as a single row.
+            candidates = latest_versions(incoming, self.key + ["_bucket"], self.columns, None)
             if current is not None:
                 base = current.withColumn("_bucket", bucket_of(self.key, self.buckets))
                 candidates = base.unionByName(incoming)

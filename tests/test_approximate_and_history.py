@@ -126,3 +126,44 @@ def test_house_preview_rows_are_real_rows(spark, small_root):
     source = Counter(_row_key(r) for r in Tables(spark, small_root).house_price_obs.collect())
     for key, n in Counter(_row_key(r) for r in rows).items():
         assert source[key] >= n
+
+
+def test_upsert_merge_with_one_hot_key_matches_brute_force(spark):
+    from panelcast.operators.upsert import UpsertTable
+    from panelcast.plans.snapshots import HOUSE_KEY
+
+    # Made-up versions for the test: one key holds most rows of every batch,
+    # with ties on receipt time, NULL and NaN values and NULL flags among them.
+    rnd = random.Random(7)
+    base = datetime(2020, 1, 1, tzinfo=timezone.utc)
+    batches = []
+    for b in range(3):
+        rows = []
+        for i in range(400):
+            hot = i % 5 != 0
+            key = ("AAA", "REAL", "IDX", "A", "2015") if hot else ("L%02d" % rnd.randrange(30), "NOMINAL", "IDX", "A", "2016")
+            value = rnd.choice([None, float("nan"), round(rnd.uniform(0, 100), 3)])
+            rows.append((*key, value, rnd.choice([None, "E", "P"]), rnd.randrange(20), base + timedelta(days=rnd.randrange(10))))
+        batches.append(rows)
+    schema = "LOCATION string, SUBJECT string, MEASURE string, FREQUENCY string, TIME string, " \
+             "Value double, FLAG_CODES string, DELIVERY_ID long, RECEIVED_AT timestamp"
+    table = UpsertTable(spark, tempfile.mkdtemp(prefix="upsert-"), HOUSE_KEY, HOUSE_COLUMNS, buckets=4)
+    for b, rows in enumerate(batches):
+        table.merge(spark.createDataFrame(rows, schema), [b])
+
+    def order(r):
+        value = r[5]
+        value_rank = (0, 0.0) if value is None else (2, 0.0) if value != value else (1, value)
+        return (r[8], r[7], value_rank, (0, "") if r[6] is None else (1, r[6]))
+
+    expected = {}
+    for r in (r for rows in batches for r in rows):
+        key = r[:5]
+        if key not in expected or order(r) > order(expected[key]):
+            expected[key] = r
+    got = {tuple(r[:5]): r for r in table.read().collect()}
+    assert got.keys() == expected.keys()
+    for key, r in expected.items():
+        g = got[key]
+        assert g[7] == r[7] and g[6] == r[6] and g[8].replace(tzinfo=timezone.utc) == r[8], key
+        assert (g[5] is None and r[5] is None) or (g[5] != g[5] and r[5] != r[5]) or g[5] == r[5], key
