@@ -99,16 +99,30 @@ def revision_summary(spark: SparkSession, root: str) -> DataFrame:
     # Exact repeats of a version collapse first (a partial aggregate), so the
     # ordered pass below sees each distinct version of a key once.
     versions = stamped.select(*HOUSE_KEY, "RECEIVED_AT", "DELIVERY_ID", "Value", "FLAG_CODES").distinct()
+    # One sort by key and version order serves every step: the window gives the
+    # previous, first and last value, and the two aggregates below (per key and
+    # value, then per key) reuse the window's partitioning and need neither a
+    # shuffle nor a sort.
     w = Window.partitionBy(*HOUSE_KEY).orderBy("RECEIVED_AT", "DELIVERY_ID", "Value", "FLAG_CODES")
-    steps = versions.withColumn("_prev", F.lag("Value").over(w))
-    order = F.struct("RECEIVED_AT", "DELIVERY_ID", "Value", "FLAG_CODES")
+    whole = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    steps = versions.select(
+        *HOUSE_KEY, "Value",
+        F.abs(F.col("Value") - F.lag("Value").over(w)).alias("_change"),
+        F.first("Value").over(whole).alias("first_value"),
+        F.last("Value").over(whole).alias("last_value"),
+    )
+    per_value = steps.groupBy(*HOUSE_KEY, "Value").agg(
+        F.max("_change").alias("_change"),
+        F.max("first_value").alias("first_value"),
+        F.max("last_value").alias("last_value"),
+    )
     return (
-        steps.groupBy(*HOUSE_KEY)
+        per_value.groupBy(*HOUSE_KEY)
         .agg(
-            F.min_by("Value", order).alias("first_value"),
-            F.max_by("Value", order).alias("last_value"),
-            F.count_distinct("Value").alias("n_values"),
-            F.max(F.abs(F.col("Value") - F.col("_prev"))).alias("max_abs_change"),
+            F.max("first_value").alias("first_value"),
+            F.max("last_value").alias("last_value"),
+            F.count(F.lit(1)).alias("n_values"),
+            F.max("_change").alias("max_abs_change"),
         )
         .where(F.col("n_values") >= 2)
     )
