@@ -44,3 +44,12 @@ def test_snapshot_combines_before_the_shuffle(spark, small_root):
     t = Tables(spark, small_root)
     plan = plan_text(snapshots.house_snapshot(t.house_price_obs, t.deliveries))
     assert "partial_max" in plan and "partial_count" in plan
+
+
+def test_revision_summary_sorts_once_and_aggregates_by_hash(spark, small_root):
+    # After the repeat-collapsing shuffle, the rows are shuffled once by key;
+    # the window, the per-value and the per-key aggregates all reuse that.
+    plan = plan_text(snapshots.revision_summary(spark, small_root))
+    assert "SortAggregate" not in plan
+    assert plan.count("Exchange hashpartitioning") == 2
+    assert plan.count("Sort [") == 1
