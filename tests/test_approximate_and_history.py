@@ -165,5 +165,5 @@ def test_upsert_merge_with_one_hot_key_matches_brute_force(spark):
     assert got.keys() == expected.keys()
     for key, r in expected.items():
         g = got[key]
-        assert g[7] == r[7] and g[6] == r[6] and g[8].replace(tzinfo=timezone.utc) == r[8], key
+        assert g[7] == r[7] and g[6] == r[6] and g[8].timestamp() == r[8].timestamp(), key
         assert (g[5] is None and r[5] is None) or (g[5] != g[5] and r[5] != r[5]) or g[5] == r[5], key
