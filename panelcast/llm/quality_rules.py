@@ -207,17 +207,19 @@ def _best_condition(cells: DataFrame, names: list[str], cuts: list[list[float]])
 
 
 def rules_from_labels(
-    docs: DataFrame, labels: DataFrame, key: str = "doc_id", sample_rows: int = SAMPLE_ROWS
+    docs: DataFrame, labels: DataFrame, key: str = "doc_id", sample_rows: int = SAMPLE_ROWS, with_base: bool = True
 ) -> DecisionList:
     """Learn the list from the documents that ``labels`` marks with ``quality`` 0 or 1.
 
     Of more than ``sample_rows`` labelled documents, a share is taken by hash of the key.
+    ``with_base`` leaves out documents that fail the base rule anyway.
     """
     marks = labels.where("quality IS NOT NULL").select(F.col(key).alias("key"), F.col("quality").alias("label"))
     share = min(1.0, sample_rows / max(marks.count(), 1))
     marks = marks.where(F.pmod(F.xxhash64("key", F.lit("sample")), F.lit(1 << 20)) < int(share * (1 << 20)))
     known = docs.select(F.col(key).alias("key"), F.col("text")).join(marks, "key")
-    return learn_rules(with_statistics(known).where(~base_failed()).select("*", "row.key", "row.label"))
+    rows = with_statistics(known).select("*", "row.key", "row.label")
+    return learn_rules(rows.where(~base_failed()) if with_base else rows)
 
 
 def judged(docs: DataFrame, rules: DecisionList) -> DataFrame:

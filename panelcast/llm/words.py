@@ -106,3 +106,14 @@ def byte_hashes(data: np.ndarray) -> Callable[[np.ndarray, np.ndarray | int], np
     total = np.zeros(len(data) + 1, np.uint64)
     np.cumsum(_BYTE[data] * up, out=total[1:])
     return lambda start, length: mix((total[start + length] - total[start]) * down[start] + np.asarray(length, np.uint64))
+
+
+def byte_grams(data: np.ndarray, size: int, fold_case: bool = False) -> np.ndarray:
+    """Every run of up to eight bytes, packed into one number; empty for shorter data."""
+    if fold_case:
+        data = data | (((data >= 65) & (data <= 90)).view(np.uint8) << 5)
+    n = max(len(data) - size + 1, 0)
+    packed = np.zeros(n, np.uint64)
+    for k in range(size):
+        packed = (packed << np.uint64(8)) | data[k : k + n]
+    return packed
