@@ -21,13 +21,17 @@ def pearson(x: Column | str, y: Column | str) -> Column:
 def plain_number_text(x: Column | str) -> Column:
     """A double or integer written in plain decimal notation (no exponent), with
     the shortest digits that read back to the same value: ``10000000.0``, ``92593.2``."""
-    x = _col(x)
-    digits = x.cast("string")
-    plain = digits.try_cast("decimal(38,18)").cast("string")
-    trimmed = F.regexp_replace(plain, r"(\.[0-9]*?)0+$", "$1")
-    with_point = F.regexp_replace(trimmed, r"\.$", ".0")
-    return (
-        F.when(x.isNull(), F.lit(None).cast("string"))
-        .when(~digits.rlike(r"[eE]"), digits)
-        .otherwise(F.coalesce(with_point, digits))
+    text = _col(x).cast("string")
+
+    def part(k: int) -> Column:
+        return F.regexp_extract(text, r"^(-?)([0-9]+)\.?([0-9]*)[eE]([+-]?[0-9]+)$", k)
+
+    # The point moves by the exponent through the digits, padded with zeros where they end.
+    digits = F.concat(part(2), F.regexp_replace(part(3), "0+$", ""))
+    point = F.length(part(2)) + part(4).try_cast("int")
+    plain = (
+        F.when(point <= 0, F.concat(F.lit("0."), F.repeat(F.lit("0"), -point), digits))
+        .when(point >= F.length(digits), F.concat(F.rpad(digits, point, F.lit("0")), F.lit(".0")))
+        .otherwise(F.concat(F.substr(digits, F.lit(1), point), F.lit("."), F.substr(digits, point + 1)))
     )
+    return F.when(text.rlike("[0-9][eE]"), F.concat(part(1), plain)).otherwise(text)

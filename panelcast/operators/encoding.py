@@ -114,15 +114,3 @@ def fit_dictionaries(stats: DataFrame, specs: list[tuple[int, str, str]], count_
             table = materialize(table)
         out.append(Dictionary(table, col, index, int(size), int(total or 0)))
     return out
-
-
-def join_small(df: DataFrame, small: DataFrame, on: str, small_rows: int, how: str = "left") -> DataFrame:
-    """Join a counted, key-unique ``small`` table to ``df`` on column ``on``.
-
-    Up to ``BROADCAST_MAX_ROWS`` rows the small side is broadcast, so the large
-    side is never shuffled.  Beyond that the join shuffles; adaptive execution's
-    skew handling splits the partitions of hot keys on the large side.
-    """
-    if small_rows <= BROADCAST_MAX_ROWS:
-        small = F.broadcast(small)
-    return df.join(small, on, how)

@@ -26,12 +26,11 @@ from panelcast.operators.versions import latest_versions
 
 BUCKETS = 32  # default bucket count of a new table
 ROWS_PER_BUCKET = 2_000_000
-MAX_BUCKETS = 8192
 
 
 def buckets_for(n_rows: int) -> int:
     """Bucket count for a table of about ``n_rows`` rows."""
-    return int(min(MAX_BUCKETS, max(BUCKETS, -(-n_rows // ROWS_PER_BUCKET))))
+    return max(BUCKETS, -(-n_rows // ROWS_PER_BUCKET))
 
 COMMITS_SCHEMA = T.StructType([
     T.StructField("version", T.LongType()),
@@ -124,7 +123,7 @@ class UpsertTable:
             candidates = latest_versions(incoming, self.key + ["_bucket"], self.columns, None)
             if current is not None:
                 base = current.withColumn("_bucket", bucket_of(self.key, self.buckets))
-                candidates = base.unionByName(incoming)
+                candidates = base.unionByName(candidates.select(*base.columns))
             # Clustering by bucket satisfies the grouping on (key, bucket), so the
             # winner is picked with one shuffle and one sort.
             clustered = candidates.repartition(len(touched), "_bucket")

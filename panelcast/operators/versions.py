@@ -14,25 +14,16 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from panelcast.runtime import BROADCAST_MAX_ROWS, spread
-
 VERSION_ORDER = ("RECEIVED_AT", "DELIVERY_ID", "Value", "FLAG_CODES")
 
 
-def with_receipt_time(
-    obs: DataFrame, deliveries: DataFrame, how: str = "left", spread_input: bool = True
-) -> DataFrame:
+def with_receipt_time(obs: DataFrame, deliveries: DataFrame, how: str = "left") -> DataFrame:
     """Stamp each row with ``RECEIVED_AT`` of its delivery (NULL if unknown).
 
-    The delivery table is broadcast when its counted size allows; otherwise the
-    join shuffles and adaptive execution splits hot deliveries.  With
-    ``spread_input`` a scan arriving in fewer partitions than cores is spread
-    first; callers whose next step is a cheap map-side aggregate turn it off.
+    Spark broadcasts the delivery log while it is below the session's threshold;
+    beyond it the join shuffles and adaptive execution splits hot deliveries.
     """
-    stamps = deliveries.select("DELIVERY_ID", "RECEIVED_AT")
-    if deliveries.count() <= BROADCAST_MAX_ROWS:
-        stamps = F.broadcast(stamps)
-    return (spread(obs) if spread_input else obs).join(stamps, "DELIVERY_ID", how)
+    return obs.join(deliveries.select("DELIVERY_ID", "RECEIVED_AT"), "DELIVERY_ID", how)
 
 
 def latest_versions(stamped: DataFrame, key: list[str], payload: list[str], count_name: str | None = "n_versions") -> DataFrame:

@@ -43,11 +43,13 @@ def housing_reject_reason() -> Column:
 
     Rows of other frequencies are out of scope rather than rejected; a row whose
     code only becomes ``A`` after trimming and upper-casing is rejected, since the
-    feed promises exact codes.
+    feed promises exact codes.  A row without a code cannot be told to be of another
+    frequency and is rejected too.
     """
     freq = F.col("FREQUENCY")
     return (
-        F.when(freq != "A", F.lit("frequency_not_exact"))
+        F.when(freq.isNull(), F.lit("null_frequency"))
+        .when(freq != "A", F.lit("frequency_not_exact"))
         .when(trimmed_year("TIME").isNull(), F.lit("bad_year"))
         .when(F.col("LOCATION").isNull(), F.lit("null_location"))
         .when(F.col("SUBJECT").isNull(), F.lit("null_subject"))
@@ -57,7 +59,7 @@ def housing_reject_reason() -> Column:
 
 def housing_rejects(obs: DataFrame) -> DataFrame:
     """Annual-looking housing rows that are not valid, with the first rule broken."""
-    annual_like = F.upper(F.trim(F.col("FREQUENCY"))) == "A"
+    annual_like = F.col("FREQUENCY").isNull() | (F.upper(F.trim(F.col("FREQUENCY"))) == "A")
     return (
         obs.where(annual_like)
         .withColumn("reason", housing_reject_reason())

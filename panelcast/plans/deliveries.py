@@ -13,7 +13,6 @@ from panelcast.functions.periods import (
 )
 from panelcast.operators.ranking import with_later_minimum
 from panelcast.operators.versions import with_receipt_time
-from panelcast.runtime import spread
 from panelcast.sources.tables import Tables
 
 DAY_SECONDS = 86_400
@@ -139,7 +138,7 @@ FROM deliveries d LEFT JOIN present p ON d.DELIVERY_ID = p.DELIVERY_ID
 def observation_lags(t: Tables) -> DataFrame:
     """Every observation with a readable period: ``DATASET, period_year, RECEIVED_AT,
     lag_seconds`` (receipt minus end of period), repeats included."""
-    house = spread(t.house_price_obs.select("TIME", "DELIVERY_ID")).select(
+    house = t.house_price_obs.select("TIME", "DELIVERY_ID").select(
         F.lit("housing").alias("DATASET"),
         F.substring("TIME", 1, 4).try_cast("int").alias("period_year"),
         period_end_by_form("TIME").alias("_end"),
@@ -152,7 +151,7 @@ def observation_lags(t: Tables) -> DataFrame:
         "DELIVERY_ID",
     )
     rows = house.unionByName(wage).where(F.col("_end").isNotNull())
-    return with_receipt_time(rows, t.deliveries, how="inner", spread_input=False).select(
+    return with_receipt_time(rows, t.deliveries, how="inner").select(
         "DATASET", "period_year", "RECEIVED_AT",
         seconds_between(F.col("RECEIVED_AT"), F.col("_end")).alias("lag_seconds"),
     )

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from panelcast.runtime import BROADCAST_MAX_ROWS, output_path, run_path
+from panelcast.runtime import output_path, run_path
 from panelcast.sources.feeds import (
     HOUSING_LAYOUT,
     LAYOUTS,
@@ -26,8 +26,6 @@ from panelcast.sources.tables import Tables
 def pending_lines(t: Tables, dataset: str) -> DataFrame:
     """Raw lines of the files of ``dataset`` (by the delivery log)."""
     ids = t.deliveries.where(F.col("DATASET") == dataset).select("DELIVERY_ID")
-    if ids.count() <= BROADCAST_MAX_ROWS:
-        ids = F.broadcast(ids)
     return t.feed_lines.join(ids, "DELIVERY_ID", "left_semi")
 
 
@@ -40,12 +38,12 @@ def parse_feed(spark: SparkSession, root: str, layout: FeedLayout, quarantine: s
 
 def parse_feed_housing(spark: SparkSession, root: str) -> DataFrame:
     """Typed housing rows from pending housing files; rejects go to quarantine."""
-    return parse_feed(spark, root, HOUSING_LAYOUT, output_path(spark, "parse_feed_housing", "quarantine"))
+    return parse_feed(spark, root, HOUSING_LAYOUT, output_path(spark, root, "parse_feed_housing", "quarantine"))
 
 
 def parse_feed_wages(spark: SparkSession, root: str) -> DataFrame:
     """Typed wage rows from pending wages files; rejects go to quarantine."""
-    return parse_feed(spark, root, WAGES_LAYOUT, output_path(spark, "parse_feed_wages", "quarantine"))
+    return parse_feed(spark, root, WAGES_LAYOUT, output_path(spark, root, "parse_feed_wages", "quarantine"))
 
 
 def feed_line_rejects(spark: SparkSession, root: str) -> DataFrame:
@@ -207,8 +205,8 @@ def _read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> Data
 def loaded_table(spark: SparkSession, base: DataFrame, state_dir: str, dataset: str) -> DataFrame:
     """``base`` plus every committed batch appended for ``dataset``.
 
-    Batch folders whose id is not in the ledger belong to a run that stopped
-    before committing; they are ignored and their deliveries load again.
+    Rows whose batch and delivery are not in the ledger belong to a run that stopped
+    before committing them; they are ignored and their deliveries load again.
     """
     layout = LAYOUTS[dataset]
     schema = T.StructType(
@@ -217,11 +215,28 @@ def loaded_table(spark: SparkSession, base: DataFrame, state_dir: str, dataset:
         + [T.StructField("DELIVERY_ID", T.LongType()), T.StructField("batch", T.StringType())]
     )
     ledger = _read_or_empty(spark, f"{state_dir}/ledger", LEDGER_SCHEMA)
-    committed = ledger.where(F.col("DATASET") == dataset).select("batch").distinct()
-    appended = _read_or_empty(spark, f"{state_dir}/{dataset}", schema).join(committed, "batch", "left_semi")
+    appended = _committed(_read_or_empty(spark, f"{state_dir}/{dataset}", schema), ledger)
     return base.unionByName(appended.drop("batch"))
 
 
+def _committed(rows: DataFrame, ledger: DataFrame) -> DataFrame:
+    """Rows whose delivery the ledger lists for their very batch.
+
+    A stop can leave only some deliveries of a batch in the ledger; the others load
+    again in a later batch, so their first rows must not count.
+    """
+    return rows.join(ledger.select("batch", "DELIVERY_ID").distinct(), ["batch", "DELIVERY_ID"], "left_semi").select(
+        *rows.columns)
+
+
+def quarantined_lines(spark: SparkSession, state_dir: str) -> DataFrame:
+    """Rejected lines of all loaded files, each once however often loading was restarted."""
+    schema = T.StructType.fromDDL(
+        "DELIVERY_ID BIGINT, LINE_NO INT, reason STRING, line_length INT, batch STRING")
+    ledger = _read_or_empty(spark, f"{state_dir}/ledger", LEDGER_SCHEMA)
+    return _committed(_read_or_empty(spark, f"{state_dir}/quarantine", schema), ledger).drop("batch")
+
+
 def load_pending(spark: SparkSession, t: Tables, state_dir: str) -> DataFrame:
     """Parse every pending file not yet in the ledger, append its rows, then commit.
 
@@ -263,6 +278,6 @@ def load_pending(spark: SparkSession, t: Tables, state_dir: str) -> DataFrame:
     )
 
 
-def load_pending_feeds(spark: SparkSession, root: str) -> DataFrame:
-    """Load every pending file into a fresh copy of the observation tables."""
-    return load_pending(spark, Tables(spark, root), run_path(spark, "load_pending_feeds"))
+def load_pending_feeds(spark: SparkSession, root: str, state_dir: str | None = None) -> DataFrame:
+    """Load every pending file that ``state_dir`` does not hold yet (by default a new folder)."""
+    return load_pending(spark, Tables(spark, root), state_dir or run_path(spark, "load_pending_feeds"))

@@ -109,7 +109,7 @@ def housing_forecast_job(spark: SparkSession, root: str) -> DataFrame:
     """Run the housing job on the tables under ``root``; return the published rows."""
     t = Tables(spark, root)
     result = run_housing_job(
-        spark, t.house_price_obs, t.wage_obs, output_path(spark, "housing_forecast_job")
+        spark, t.house_price_obs, t.wage_obs, output_path(spark, root, "housing_forecast_job")
     )
     return result.panel
 
@@ -288,7 +288,7 @@ def export_panel_csv(spark: SparkSession, root: str) -> DataFrame:
     from panelcast.plans.wages import run_wages_job
 
     t = Tables(spark, root)
-    base = output_path(spark, "export_panel_csv")
+    base = output_path(spark, root, "export_panel_csv")
     housing = run_housing_job(spark, t.house_price_obs, t.wage_obs, f"{base}/housing")
     run_wages_job(spark, t.wage_obs, t.house_price_obs, f"{base}/wages")
     return housing.panel

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from panelcast.operators.ranking import with_position
 from panelcast.operators.upsert import UpsertTable, buckets_for
 from panelcast.plans.snapshots import HOUSE_COLUMNS, HOUSE_KEY
-from panelcast.runtime import BROADCAST_MAX_ROWS, materialize, run_path, spread
+from panelcast.runtime import materialize, run_path
 from panelcast.sources.tables import Tables
 
 DEFAULT_BATCHES = 4
@@ -60,8 +60,7 @@ def merge_in_arrival_order(
     )
     batches = materialize(positioned.select("DELIVERY_ID", "RECEIVED_AT", "_batch"))
     stage = f"{state_dir}/staging/{uuid.uuid4().hex}"
-    lookup = F.broadcast(batches) if n <= BROADCAST_MAX_ROWS else batches
-    spread(obs).join(lookup, "DELIVERY_ID").write.partitionBy("_batch").parquet(stage)
+    obs.join(batches, "DELIVERY_ID").write.partitionBy("_batch").parquet(stage)
     # A new table is sized from the rows to merge; an existing one keeps its layout.
     table = UpsertTable(
         spark, state_dir, HOUSE_KEY, HOUSE_COLUMNS, buckets=buckets_for(spark.read.parquet(stage).count())
@@ -74,9 +73,9 @@ def merge_in_arrival_order(
     return table
 
 
-def incremental_house_upsert(spark: SparkSession, root: str) -> DataFrame:
-    """Build the current housing panel by merging all deliveries in batches into a
-    fresh persistent table, and return the final table."""
+def incremental_house_upsert(spark: SparkSession, root: str, state_dir: str | None = None) -> DataFrame:
+    """Merge all deliveries that the table in ``state_dir`` (by default a new one) lacks,
+    in batches, and return the current housing panel."""
     t = Tables(spark, root)
-    table = merge_in_arrival_order(spark, t.house_price_obs, t.deliveries, run_path(spark, "incremental_house_upsert"))
+    table = merge_in_arrival_order(spark, t.house_price_obs, t.deliveries, state_dir or run_path(spark, "incremental_house_upsert"))
     return table.read().select(*HOUSE_COLUMNS)

@@ -16,7 +16,7 @@ from panelcast.functions.stats import pearson
 from panelcast.operators.versions import number_value
 from panelcast.plans.cleaning import annual_housing_rows
 from panelcast.plans.snapshots import house_snapshot, wage_snapshot
-from panelcast.runtime import BROADCAST_MAX_ROWS, output_path
+from panelcast.runtime import output_path
 from panelcast.sources.csv_io import read_csv, write_csv
 from panelcast.sources.tables import Tables
 
@@ -191,8 +191,6 @@ def country_rollup(spark: SparkSession, root: str) -> DataFrame:
     regions = t.location_codes.where(F.col("LEVEL") == "region").select(
         "LOCATION", F.col("PARENT").alias("country")
     )
-    if regions.count() <= BROADCAST_MAX_ROWS:
-        regions = F.broadcast(regions)
     return (
         annual_index_rows(t)
         .join(regions, "LOCATION")
@@ -299,7 +297,8 @@ def affordability_top_locations(spark: SparkSession, root: str) -> DataFrame:
     rel = (
         ptw.where(F.col("year") != AFFORDABILITY_BASE_YEAR)
         .join(base, "LOCATION")
-        .select("year", "LOCATION", (F.col("ratio") / F.col("_base")).alias("rel"))
+        .select("year", "LOCATION", F.try_divide("ratio", "_base").alias("rel"))
+        .where(F.col("rel").isNotNull())
     )
     top = top_k_per_group(rel, "year", [F.col("rel").desc(), F.col("LOCATION").asc()], "LOCATION", TOP_K, "rank")
     return top.select("year", "rank", "LOCATION", "rel")
@@ -308,7 +307,7 @@ def affordability_top_locations(spark: SparkSession, root: str) -> DataFrame:
 AFFORDABILITY_TOP_LOCATIONS_SQL = PRICE_TO_WAGE_SQL + """
 , rel AS (
   SELECT p.year, p.LOCATION, p.ratio / b.ratio AS rel
-  FROM ptw p JOIN ptw b ON p.LOCATION = b.LOCATION AND b.year = 2015 WHERE p.year <> 2015
+  FROM ptw p JOIN ptw b ON p.LOCATION = b.LOCATION AND b.year = 2015 WHERE p.year <> 2015 AND b.ratio <> 0
 )
 SELECT year, rank, LOCATION, rel FROM (
   SELECT *, CAST(row_number() OVER (PARTITION BY year ORDER BY rel DESC, LOCATION) AS INTEGER) AS rank FROM rel
@@ -363,7 +362,7 @@ def per_series_forecast(spark: SparkSession, root: str, horizon: tuple[int, int]
     )
     history = rows.select(*SERIES, "year", "value", F.lit(False).alias("is_forecast"))
     out = history.unionByName(forecast)
-    path = output_path(spark, "per_series_forecast")
+    path = output_path(spark, root, "per_series_forecast")
     write_csv(out, path, order=[F.col(c).asc() for c in SERIES] + [F.col("year"), F.col("is_forecast")])
     return read_csv(spark, path, SERIES_FORECAST_SCHEMA)
 

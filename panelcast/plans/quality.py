@@ -8,15 +8,10 @@ from pyspark.sql import functions as F
 from panelcast.functions.keys import canonical_code, flag_list
 from panelcast.functions.periods import MONTH_FORM, QUARTER_FORM, ANNUAL_FORM, in_year_range
 from panelcast.operators.ranking import with_position
-from panelcast.runtime import BROADCAST_MAX_ROWS, output_path, spread
+from panelcast.runtime import output_path
 from panelcast.sources.tables import Tables
 
 
-def _small(df: DataFrame) -> DataFrame:
-    """Broadcast-hint a code list when its counted size allows."""
-    return F.broadcast(df) if df.count() <= BROADCAST_MAX_ROWS else df
-
-
 def location_spellings(t: Tables) -> DataFrame:
     """Rows per exact LOCATION spelling in both observation tables (NULL excluded),
     with the canonical code and whether the code list knows it."""
@@ -28,7 +23,7 @@ def location_spellings(t: Tables) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("n_rows"))
         .withColumn("canonical", canonical_code("LOCATION"))
     )
-    codes = _small(t.location_codes.select(F.col("LOCATION").alias("canonical")).distinct().withColumn("known", F.lit(True)))
+    codes = t.location_codes.select(F.col("LOCATION").alias("canonical")).distinct().withColumn("known", F.lit(True))
     return spellings.join(codes, "canonical", "left").select(
         "LOCATION", "canonical", F.coalesce("known", F.lit(False)).alias("known"), "n_rows"
     )
@@ -64,7 +59,7 @@ def unknown_locations(spark: SparkSession, root: str) -> DataFrame:
         F.sum("_w").cast("long").alias("wage_rows"),
         F.min("DELIVERY_ID").alias("first_delivery"),
     )
-    codes = _small(t.location_codes.select(F.col("LOCATION").alias("canonical")).distinct())
+    codes = t.location_codes.select(F.col("LOCATION").alias("canonical")).distinct()
     return per_code.join(codes, "canonical", "left_anti")
 
 
@@ -176,13 +171,13 @@ def quarantine_house_obs(spark: SparkSession, root: str) -> DataFrame:
     the returned rows are read back from them, every input row with its reason.
     """
     t = Tables(spark, root)
-    subjects = _small(t.subject_codes.select("SUBJECT").distinct().withColumn("_known", F.lit(True)))
+    subjects = t.subject_codes.select("SUBJECT").distinct().withColumn("_known", F.lit(True))
     checked = (
-        spread(t.house_price_obs).join(subjects, "SUBJECT", "left")
+        t.house_price_obs.join(subjects, "SUBJECT", "left")
         .withColumn("reason", quarantine_reason(F.col("_known").isNotNull()))
         .select(*t.house_price_obs.columns, "reason")
     )
-    base = output_path(spark, "quarantine_house_obs")
+    base = output_path(spark, root, "quarantine_house_obs")
     status = F.when(F.col("reason").isNull(), "passed").otherwise("quarantined")
     checked.withColumn("status", status).write.mode("overwrite").partitionBy("status").parquet(base)
     return spark.read.parquet(base).select(*t.house_price_obs.columns, "reason")
@@ -213,7 +208,8 @@ def approx_distinct_locations(spark: SparkSession, root: str, lg_k: int = 12) ->
 
     Uses mergeable HLL sketches: exact while a group has few distinct values,
     and within about 1.6% (one standard error) beyond; a hot group costs one
-    sketch per partition, never a set of all its values.
+    sketch per partition, never a set of all its values.  Sketches skip empty text,
+    so every code gets a prefix.
     """
     obs = Tables(spark, root).house_price_obs
     year = F.substring("TIME", 1, 4)
@@ -221,7 +217,7 @@ def approx_distinct_locations(spark: SparkSession, root: str, lg_k: int = 12) ->
         year.rlike(r"^[0-9]{4}\z") & F.col("LOCATION").isNotNull() & F.col("SUBJECT").isNotNull()
     ).withColumn("period_year", year.cast("int")).where(in_year_range(F.col("period_year")))
     return rows.groupBy("SUBJECT", "period_year").agg(
-        F.hll_sketch_estimate(F.hll_sketch_agg("LOCATION", lg_k)).alias("n_locations")
+        F.hll_sketch_estimate(F.hll_sketch_agg(F.concat(F.lit("="), "LOCATION"), lg_k)).alias("n_locations")
     )
 
 

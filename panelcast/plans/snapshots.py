@@ -35,7 +35,7 @@ def wage_snapshot(obs: DataFrame, deliveries: DataFrame, with_counts: bool = Tru
 def latest_house_snapshot(spark: SparkSession, root: str) -> DataFrame:
     """Current housing panel, written as a table and read back."""
     t = Tables(spark, root)
-    path = output_path(spark, "latest_house_snapshot")
+    path = output_path(spark, root, "latest_house_snapshot")
     house_snapshot(t.house_price_obs, t.deliveries).write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 
@@ -70,7 +70,7 @@ LATEST_WAGE_SNAPSHOT_SQL = _snapshot_sql("wage_obs", WAGE_KEY_SQL)
 def latest_wage_snapshot(spark: SparkSession, root: str) -> DataFrame:
     """Current wage panel, written as a table and read back."""
     t = Tables(spark, root)
-    path = output_path(spark, "latest_wage_snapshot")
+    path = output_path(spark, root, "latest_wage_snapshot")
     wage_snapshot(t.wage_obs, t.deliveries).write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 
@@ -93,7 +93,7 @@ def revision_summary(spark: SparkSession, root: str) -> DataFrame:
     """Per housing key with two or more distinct values: first and latest value,
     number of distinct values and the largest jump between consecutive versions."""
     t = Tables(spark, root)
-    stamped = with_receipt_time(t.house_price_obs, t.deliveries, spread_input=False).where(
+    stamped = with_receipt_time(t.house_price_obs, t.deliveries).where(
         F.col("Value").isNotNull() & ~F.isnan("Value")
     )
     # Exact repeats of a version collapse first (a partial aggregate), so the
@@ -158,7 +158,7 @@ def dedupe_house_obs(spark: SparkSession, root: str) -> DataFrame:
     NaN; revisions (any column differs) are all kept.
     """
     t = Tables(spark, root)
-    path = output_path(spark, "dedupe_house_obs")
+    path = output_path(spark, root, "dedupe_house_obs")
     t.house_price_obs.dropDuplicates().write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 

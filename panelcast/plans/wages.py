@@ -88,7 +88,7 @@ def run_wages_job(
 def wages_forecast_job(spark: SparkSession, root: str) -> DataFrame:
     """Run the wages job on the tables under ``root``; return the published rows."""
     t = Tables(spark, root)
-    result = run_wages_job(spark, t.wage_obs, t.house_price_obs, output_path(spark, "wages_forecast_job"))
+    result = run_wages_job(spark, t.wage_obs, t.house_price_obs, output_path(spark, root, "wages_forecast_job"))
     return result.panel
 
 

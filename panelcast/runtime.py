@@ -10,7 +10,7 @@ loss of an executor.
 
 from __future__ import annotations
 
-import os
+import hashlib
 import tempfile
 import uuid
 
@@ -41,24 +41,6 @@ def persist_bounded(df: DataFrame, n_rows: int) -> DataFrame:
     return df
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Hash-distribute ``df`` over all cores when its scan yields fewer partitions.
-
-    A small input file is one split, so everything before the first shuffle
-    (joins, parsing, map-side aggregation) would run in a single task.  Large
-    inputs arrive in many splits and pass through unchanged.  Hashing all
-    columns keeps the distribution deterministic when a task is retried.
-    """
-    try:
-        cores = df.sparkSession.sparkContext.defaultParallelism
-        splits = df.rdd.getNumPartitions()
-    except Exception:  # sessions without RDD access keep the plan as it is
-        return df
-    if splits >= cores:
-        return df
-    return df.repartition(cores, *[df[c] for c in df.columns])
-
-
 def shared_dir(spark: SparkSession) -> str:
     """Return the shared checkpoint folder, creating a private one only locally."""
     sc = spark.sparkContext
@@ -77,15 +59,21 @@ def shared_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir()
 
 
-def output_path(spark: SparkSession, *parts: str) -> str:
-    """A path for written tables below the shared folder."""
-    base = shared_dir(spark)
-    return "/".join([base.rstrip("/"), "panelcast", *parts])
+def _written_below(spark: SparkSession) -> str:
+    """The configured shared folder itself; Spark's own part of it is new in every session."""
+    own = shared_dir(spark)
+    return (spark.conf.get("spark.checkpoint.dir", None) or own).rstrip("/") + "/panelcast"
+
+
+def output_path(spark: SparkSession, root: str, *parts: str) -> str:
+    """Where a job over the tables in ``root`` publishes: the same place in every session."""
+    source = hashlib.sha256(root.rstrip("/").encode()).hexdigest()[:16]
+    return "/".join([_written_below(spark), source, *parts])
 
 
 def run_path(spark: SparkSession, *parts: str) -> str:
     """A path unique to this call, for tables that must not collide between runs."""
-    return output_path(spark, *parts, uuid.uuid4().hex[:12])
+    return "/".join([_written_below(spark), "runs", *parts, uuid.uuid4().hex[:12]])
 
 
 def materialize(df: DataFrame) -> DataFrame:
@@ -102,12 +90,3 @@ def materialize(df: DataFrame) -> DataFrame:
         return kept.checkpoint(eager=True)
     finally:
         kept.unpersist()
-
-
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme for the few places that read files with Python."""
-    if path.startswith("file:"):
-        path = path[len("file:"):]
-        while path.startswith("//"):
-            path = path[1:]
-    return os.path.abspath(path)

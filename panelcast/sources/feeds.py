@@ -18,9 +18,6 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Comma followed by an even number of double quotes up to the end of the line:
-# a comma outside any quoted field.
-FIELD_SPLIT = r',(?=(?:[^"]*"[^"]*")*[^"]*\z)'
 # A decimal number, optionally signed, with optional fraction and exponent; NaN is allowed.
 DECIMAL_NUMBER = r"^([+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?|NaN)\z"
 INTEGER = r"^[+-]?[0-9]+\z"
@@ -60,7 +57,11 @@ def clean_line() -> Column:
 
 def split_fields(line: Column) -> Column:
     """Fields of a CSV line: unquoted, doubled quotes undone, empty as NULL."""
-    return F.transform(F.split(line, FIELD_SPLIT, -1), _unquote)
+    # Between quote marks every second part is outside quotes, the first one included.
+    # A line has no newline of its own, so one can stand for a separating comma.
+    parts = F.transform(F.split(line, '"', -1), lambda part, i: F.when(
+        i % 2 == 0, F.replace(part, F.lit(","), F.lit("\n"))).otherwise(part))
+    return F.transform(F.split(F.array_join(parts, '"'), "\n", -1), _unquote)
 
 
 def _unquote(f: Column) -> Column:

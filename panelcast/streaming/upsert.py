@@ -1,43 +1,37 @@
 """Structured Streaming upsert of housing observations into the current panel.
 
 Each micro-batch is stamped with its deliveries' receipt times (a stream-static
-join) and merged into an :class:`~panelcast.operators.upsert.UpsertTable`.  The
-epoch id is recorded in the same commit as the merged rows, so when a restart
-replays the last epoch from the streaming checkpoint it is recognised and
-skipped: every row is merged exactly once.  No watermark is set, so late
-deliveries are never dropped; they simply win or lose by the version order.
+join) and merged into an :class:`~panelcast.operators.upsert.UpsertTable`.
+Merging picks a winner per key, so an epoch that a restart replays changes
+nothing, and a second stream may go on with the same table.  No watermark is set,
+so late deliveries are never dropped; they simply win or lose by the version order.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from panelcast.operators.upsert import UpsertTable
 from panelcast.plans.snapshots import HOUSE_COLUMNS, HOUSE_KEY
-from panelcast.runtime import BROADCAST_MAX_ROWS
 
 
 def stamp(stream: DataFrame, deliveries: DataFrame) -> DataFrame:
     """Add RECEIVED_AT of each row's delivery (NULL when the log lacks it)."""
-    stamps = deliveries.select("DELIVERY_ID", "RECEIVED_AT")
-    if deliveries.count() <= BROADCAST_MAX_ROWS:
-        stamps = F.broadcast(stamps)
-    return stream.join(stamps, "DELIVERY_ID", "left")
+    return stream.join(deliveries.select("DELIVERY_ID", "RECEIVED_AT"), "DELIVERY_ID", "left")
 
 
 def start_house_upsert(
     spark: SparkSession, stream: DataFrame, deliveries: DataFrame, state_dir: str, checkpoint: str,
-    available_now: bool = True,
+    available_now: bool = True, buckets: int | None = None,
 ) -> StreamingQuery:
-    """Start the upsert of ``stream`` (rows of house_price_obs) into ``state_dir``."""
-    table = UpsertTable(spark, state_dir, HOUSE_KEY, HOUSE_COLUMNS)
+    """Start the upsert of ``stream`` (rows of house_price_obs) into ``state_dir``.
+
+    A new table gets ``buckets`` buckets; ``buckets_for`` gives a number for its expected rows.
+    """
+    table = UpsertTable(spark, state_dir, HOUSE_KEY, HOUSE_COLUMNS, buckets)
 
     def merge_batch(batch: DataFrame, epoch_id: int) -> None:
-        done = table.merged_sources("epoch").where(F.col("id") == epoch_id).limit(1).count()
-        if done:
-            return
         table.merge(batch, [epoch_id], kind="epoch")
 
     writer = stamp(stream, deliveries).writeStream.foreachBatch(merge_batch).option(
