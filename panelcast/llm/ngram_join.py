@@ -171,21 +171,26 @@ def _linked_nodes(docs: DataFrame, clusters: DataFrame, size: int, percent: int)
     rows = docs.select("text").mapInArrow(sets, "node long, elements binary").join(sized, "node").dropDuplicates(["node"])
 
     def labels(group: pa.RecordBatch) -> np.ndarray:
-        raw, offsets = binary_rows(group.column("elements"))
+        # By size, a set's possible partners are the ones right after it.
+        by = np.argsort(np.diff(binary_rows(group.column("elements"))[1]), kind="stable")
+        raw, offsets = binary_rows(group.column("elements").take(pa.array(by)))
         _, element = np.unique(raw.view(np.uint64), return_inverse=True)
-        begin, n = offsets[:-1] // 8, np.diff(offsets) // 8
+        begin, n = offsets // 8, np.diff(offsets) // 8
+        last = np.searchsorted(percent * n, 100 * n, side="right")
         mark = np.zeros(int(element.max()) + 1, bool)
         found = np.arange(len(n))
-        for k in range(len(n)):
-            own = element[begin[k] : begin[k] + n[k]]
+        for k, end in enumerate(last):
+            if (found[k:end] == found[k]).all():
+                continue
+            own = element[begin[k] : begin[k + 1]]
             mark[own] = True
-            common = np.add.reduceat(mark[element], begin, dtype=np.int64)
+            common = np.add.reduceat(mark[element[begin[k] : begin[end]]], begin[k:end] - begin[k], dtype=np.int64)
             mark[own] = False
-            near = np.flatnonzero((100 + percent) * common >= percent * (n + n[k]))
+            near = k + np.flatnonzero((100 + percent) * common >= percent * (n[k:end] + n[k]))
             found = linked(found, np.full(len(near), k), near)
-            if not found.any():
-                break
-        return found
+        labels = np.empty(len(n), np.int64)
+        labels[by] = by[found]
+        return labels
 
     return _links(_in_blocks(rows, "component", "members"), "component", labels)
 
