@@ -9,6 +9,9 @@ rest is rendered as one text per conversation.
 Turns are ordered by turn number; exact repeats of a row count once.  NULL roles and
 texts are values of their own when conversations are compared; a NULL text is
 rendered as an empty one and a NULL role as ``user``.  An empty table gives no rows.
+
+Nothing tells which turns without a ``conv_id`` belong together.  Each of them is a text
+of its own with a NULL ``conv_id``, and they are not compared with any conversation.
 """
 
 from __future__ import annotations
@@ -33,7 +36,7 @@ def prefix_hashes(turns: DataFrame) -> DataFrame:
 
 def maximal_conversations(turns: DataFrame) -> DataFrame:
     """``conv_id`` of the conversations that are neither repeats nor beginnings of others, with ``n_equal``."""
-    hashes = prefix_hashes(turns).select("conv_id", "position", "n_turns", "prefix_a", "prefix_b")
+    hashes = prefix_hashes(turns.where("conv_id IS NOT NULL")).select("conv_id", "position", "n_turns", "prefix_a", "prefix_b")
     whole = hashes.where("position = n_turns").groupBy("prefix_a", "prefix_b").agg(
         F.min("conv_id").alias("conv_id"), F.count(F.lit(1)).alias("n_equal"))
     begun = hashes.where("position < n_turns").select("prefix_a", "prefix_b").distinct()
@@ -49,13 +52,16 @@ def _plain(text: Column) -> Column:
 
 def formatted_conversations(turns: DataFrame) -> DataFrame:
     """One rendered text per maximal conversation, with its number of turns and of equal records."""
-    kept = turns.select("conv_id", "turn", "role", "text").distinct().join(maximal_conversations(turns), "conv_id")
+    rows = turns.select("conv_id", "turn", "role", "text").distinct()
+    kept = rows.join(maximal_conversations(turns), "conv_id")
     rendered = F.concat(
         F.lit(TURN_START), _plain(F.coalesce("role", F.lit("user"))), F.lit("\n"),
         _plain(F.coalesce("text", F.lit(""))), F.lit(TURN_END), F.lit("\n"))
     ordered = F.sort_array(F.collect_list(F.struct("turn", "role", "text", rendered.alias("rendered"))))
-    return kept.groupBy("conv_id", "n_equal").agg(ordered.alias("turns")).select(
+    whole = kept.groupBy("conv_id", "n_equal").agg(ordered.alias("turns")).select(
         "conv_id", F.size("turns").alias("n_turns"), "n_equal", F.array_join("turns.rendered", "").alias("chat"))
+    return whole.unionByName(rows.where("conv_id IS NULL").select(
+        "conv_id", F.lit(1).alias("n_turns"), F.lit(1).cast("long").alias("n_equal"), rendered.alias("chat")))
 
 
 def formatted_chats(spark: SparkSession, root: str) -> DataFrame:

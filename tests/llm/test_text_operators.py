@@ -235,5 +235,13 @@ def test_only_maximal_conversations_are_rendered(spark):
     assert chat.formatted_conversations(turns.limit(0)).count() == 0
 
 
+def test_turns_without_an_id_are_kept_and_remove_nothing(spark):
+    # Made-up turns; conversation 1 equals the beginning of those without an id.
+    rows = [(1, 0, "user", "hi"), (None, 0, "user", "hi"), (None, 1, "assistant", "hello"), (None, 1, "assistant", "hello")]
+    found = chat.formatted_conversations(spark.createDataFrame(rows, "conv_id long, turn int, role string, text string"))
+    hi, hello = "<|im_start|>user\nhi<|im_end|>\n", "<|im_start|>assistant\nhello<|im_end|>\n"
+    assert sorted(map(tuple, found.collect()), key=str) == [(1, 1, 1, hi), (None, 1, 1, hello), (None, 1, 1, hi)]
+
+
 def test_checksums_are_unsigned(spark):
     assert spark.range(1).select(F.crc32(F.lit("a"))).first()[0] == zlib.crc32(b"a")
