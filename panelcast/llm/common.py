@@ -2,13 +2,19 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 from panelcast.runtime import run_path
 
+SLICE_BYTES = 1 << 21
+
 # Separators of words: the six ASCII white-space characters.
 WHITE_SPACE = "[ \\t-\\r]+"
 
@@ -37,3 +43,32 @@ def words_of(text: Column) -> Column:
 def whole_row(df: DataFrame, name: str = "row") -> Column:
     """All columns of ``df`` as one struct, safe from clashes with working columns."""
     return F.struct(*[df[f"`{c}`"] for c in df.columns]).alias(name)
+
+
+def slices(batch: pa.RecordBatch, column: str) -> Iterator[pa.RecordBatch]:
+    """Rows of a batch, a few megabytes of ``column`` at a time; a longer value comes alone."""
+    size = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
+    ends = np.concatenate(([0], np.cumsum(size, dtype=np.int64)))
+    begin = 0
+    while begin < batch.num_rows:
+        end = max(int(np.searchsorted(ends, ends[begin] + SLICE_BYTES, side="right")) - 1, begin + 1)
+        yield batch.slice(begin, end - begin)
+        begin = end
+
+
+def map_values(df: DataFrame, column: str, made: str, work: Callable[[pa.Array], list[pa.Array]]) -> DataFrame:
+    """Replace ``column`` by what ``work`` makes of its values, the columns named in ``made``.
+
+    The other columns come back as the struct ``row``, so their names clash with nothing.
+    Tasks hand on a few megabytes at a time, however many rows an Arrow batch has.
+    """
+    others = F.struct(*[df[f"`{c}`"] for c in df.columns if c != column])
+    rows = df.select(others.alias("row"), df[f"`{column}`"].alias("value"))
+    schema = StructType([StructField("row", rows.schema["row"].dataType), *StructType.fromDDL(made)])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch, "value"):
+                yield pa.record_batch([part.column("row"), *work(part.column("value"))], schema.names)
+
+    return rows.mapInArrow(run, schema)

@@ -67,11 +67,11 @@ def text_chunks(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]
         row = end
 
 
-def hashed_words(data: np.ndarray, offsets: np.ndarray, fold_case: bool = False) -> tuple[np.ndarray, np.ndarray]:
-    """Hash of every word in order, and where each text's words begin (one more than texts)."""
+def word_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each word begins and ends in the bytes of texts that begin at ``offsets``."""
     n = len(data)
     if n == 0:
-        return np.zeros(0, np.uint64), np.zeros(len(offsets), np.int64)
+        return np.zeros(0, np.int64), np.zeros(0, np.int64)
     space = _SPACE[data]
     before = np.empty(n, bool)
     before[0], before[1:] = True, space[:-1]
@@ -80,8 +80,15 @@ def hashed_words(data: np.ndarray, offsets: np.ndarray, fold_case: bool = False)
     edges = offsets[offsets < n]
     before[edges] = True
     after[edges[edges > 0] - 1] = True
-    starts = np.flatnonzero(before & ~space)
-    ends = np.flatnonzero(after & ~space) + 1
+    return np.flatnonzero(before & ~space), np.flatnonzero(after & ~space) + 1
+
+
+def hashed_words(data: np.ndarray, offsets: np.ndarray, fold_case: bool = False) -> tuple[np.ndarray, np.ndarray]:
+    """Hash of every word in order, and where each text's words begin (one more than texts)."""
+    n = len(data)
+    if n == 0:
+        return np.zeros(0, np.uint64), np.zeros(len(offsets), np.int64)
+    starts, ends = word_spans(data, offsets)
     up, down = powers(n)
     total = np.zeros(n + 1, np.uint64)
     np.cumsum((_FOLDED if fold_case else _BYTE)[data] * up, out=total[1:])
