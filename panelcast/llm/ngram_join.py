@@ -27,7 +27,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelcast.llm.common import written
+from panelcast.llm.common import slices, written
 from panelcast.llm.components import components
 from panelcast.llm.groups import binary_rows, whole_groups
 from panelcast.llm.signature_tree import linked, possible_groups, signature
@@ -36,7 +36,9 @@ from panelcast.llm.words import hashed_words, mix, shingles, text_chunks
 SHINGLE_WORDS = 5
 PERCENT = 80
 BLOCK = 2048
-# An element counts as frequent if it is in the prefix of more than this share of a task's texts.
+# Elements of all sets that a task holds for a block; two blocks meet in one task.
+BLOCK_ELEMENTS = 1 << 20
+# An element counts as frequent if it is in the prefix of more than this share of all texts.
 FREQUENT_SHARE = 1 / 1000
 _FILTER_BITS = 23
 
@@ -64,8 +66,9 @@ def _prefix(elements: np.ndarray, frequent: np.ndarray, percent: int) -> np.ndar
 
 
 def _frequent_elements(docs: DataFrame, size: int, percent: int) -> np.ndarray:
-    """Elements in many prefixes.  They only order the sets, so rough counts do; their
-    number is at most the mean prefix length divided by the share."""
+    """Elements in many prefixes.  They only order the sets, so rough counts do: a batch
+    reports the elements that are frequent in it.  Over all batches, no more can pass the
+    share than the mean prefix length divided by it."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         none = np.zeros(0, np.uint64)
@@ -74,9 +77,10 @@ def _frequent_elements(docs: DataFrame, size: int, percent: int) -> np.ndarray:
             if parts:
                 found, n = np.unique(np.concatenate(parts), return_counts=True)
                 often = n > max(2, FREQUENT_SHARE * len(parts))
-                yield pa.record_batch([pa.array(found[often].view(np.int64))], ["element"])
+                yield pa.record_batch([pa.array(found[often].view(np.int64)), pa.array(n[often])], ["element", "n"])
 
-    rows = docs.select("text").mapInArrow(count, "element long").distinct().collect()
+    counts = docs.select("text").mapInArrow(count, "element long, n long").groupBy("element").agg(F.sum("n").alias("n"))
+    rows = counts.where(F.col("n") > FREQUENT_SHARE * docs.count()).select("element").collect()
     return np.sort(np.array([r[0] for r in rows], np.int64).view(np.uint64))
 
 
@@ -85,11 +89,11 @@ def _nodes(docs: DataFrame, size: int, percent: int) -> DataFrame:
     frequent = _frequent_elements(docs, size, percent)
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            sets = list(shingle_sets(batch.column("text"), size))
+        for part in (p for batch in batches for p in slices(batch, "text")):
+            sets = list(shingle_sets(part.column("text"), size))
             full = [len(s) > 0 for s in sets]
             yield pa.record_batch([
-                batch.column("key"),
+                part.column("key"),
                 pa.array([len(s) for s in sets], pa.int64()),
                 pa.array([_node(s) if ok else None for s, ok in zip(sets, full, strict=True)], pa.int64()),
                 pa.array([_prefix(s, frequent, percent).view(np.int64) if ok else None
@@ -101,13 +105,13 @@ def _nodes(docs: DataFrame, size: int, percent: int) -> DataFrame:
         describe, "key long, n long, node long, prefix array<long>, signature binary"), "shingle_nodes")
 
 
-def _in_blocks(rows: DataFrame, group: str, size: str, node: str = "node") -> DataFrame:
-    """Deal the rows of each group to pairs of blocks, sorted so that a pair's rows meet."""
-    blocks = F.ceil(F.col(size) / BLOCK).cast("int")
-    own = F.pmod(F.xxhash64(node), blocks).cast("int")
+def _in_blocks(rows: DataFrame, group: str) -> DataFrame:
+    """Deal the rows of each group to pairs of its ``blocks``, sorted so that a pair's rows meet."""
+    blocks = F.ceil("blocks").cast("int")
+    own = F.pmod(F.xxhash64("node"), blocks).cast("int")
     other = F.explode(F.sequence(F.lit(0), blocks - 1))
     pairs = rows.withColumn("own", own).withColumn("other", other).withColumns(
-        {"i": F.least("own", "other").cast("long"), "j": F.greatest("own", "other").cast("long")}).drop("own", "other", size)
+        {"i": F.least("own", "other").cast("long"), "j": F.greatest("own", "other").cast("long")}).drop("own", "other", "blocks")
     return pairs.repartition(group, "i", "j").sortWithinPartitions(group, "i", "j")
 
 
@@ -131,13 +135,14 @@ def _possible_links(nodes: DataFrame, percent: int) -> DataFrame:
         F.count(F.lit(1)).alias("members"), F.bit_xor(F.xxhash64("node")).alias("who")).where("members > 1")
     # Elements shared by the same nodes make equal groups, of which one is enough.
     groups = shared.groupBy("members", "who").agg(F.min("element").alias("element")).drop("who")
-    members = dealt.join(groups, "element").join(nodes.select("node", "n", "signature"), "node")
+    sized = groups.select("element", (F.col("members") / BLOCK).alias("blocks"))
+    members = dealt.join(sized, "element").join(nodes.select("node", "n", "signature"), "node")
 
     def labels(group: pa.RecordBatch) -> np.ndarray:
         bits, _ = binary_rows(group.column("signature"))
         return possible_groups(group.column("n").to_numpy(), bits.reshape(group.num_rows, -1), percent)
 
-    return _links(_in_blocks(members, "element", "members"), "element", labels)
+    return _links(_in_blocks(members, "element"), "element", labels)
 
 
 def _filter_of(nodes: DataFrame) -> np.ndarray:
@@ -154,20 +159,24 @@ def _filter_of(nodes: DataFrame) -> np.ndarray:
 
 
 def _linked_nodes(docs: DataFrame, clusters: DataFrame, size: int, percent: int) -> DataFrame:
-    """Links between nodes of one cluster whose full sets are similar."""
+    """Links between nodes of one cluster whose full sets are similar.
+
+    ``clusters`` has the ``component`` and the set size ``n`` of each node.
+    """
     wanted = _filter_of(clusters)
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for part in (p for batch in batches for p in slices(batch, "text")):
             found = {}
-            for elements in shingle_sets(batch.column("text"), size):
+            for elements in shingle_sets(part.column("text"), size):
                 if len(elements):
                     node = _node(elements)
                     if wanted[(node & (1 << 64) - 1) >> 64 - _FILTER_BITS]:
                         found[node] = elements.tobytes()
             yield pa.record_batch([pa.array(found.keys(), pa.int64()), pa.array(found.values(), pa.binary())], ["node", "elements"])
 
-    sized = clusters.join(clusters.groupBy("component").agg(F.count(F.lit(1)).alias("members")), "component")
+    blocks = F.greatest(F.count(F.lit(1)) / BLOCK, F.sum("n") / BLOCK_ELEMENTS)
+    sized = clusters.drop("n").join(clusters.groupBy("component").agg(blocks.alias("blocks")), "component")
     rows = docs.select("text").mapInArrow(sets, "node long, elements binary").join(sized, "node").dropDuplicates(["node"])
 
     def labels(group: pa.RecordBatch) -> np.ndarray:
@@ -192,7 +201,7 @@ def _linked_nodes(docs: DataFrame, clusters: DataFrame, size: int, percent: int)
         labels[by] = by[found]
         return labels
 
-    return _links(_in_blocks(rows, "component", "members"), "component", labels)
+    return _links(_in_blocks(rows, "component"), "component", labels)
 
 
 def similar_documents(
@@ -206,7 +215,8 @@ def similar_documents(
     texts = docs.select(docs[key].cast("long").alias("key"), docs[text].alias("text"))
     rows = _nodes(texts, shingle_words, percent)
     nodes = written(rows.where("n > 0").dropDuplicates(["node"]).select("node", "n", "prefix", "signature"), "shingle_sets")
-    clusters = written(components(_possible_links(nodes, percent)), "possible_clusters")
+    clusters = components(_possible_links(nodes, percent))
+    clusters = written(clusters.join(nodes.select("node", "n"), "node"), "possible_clusters")
     found = components(_linked_nodes(texts, clusters, shingle_words, percent))
     placed = rows.select("key", "n", "node").join(found, rows["node"] == found["node"], "left").select(
         "key", "n", F.coalesce("component", rows["node"]).alias("component"))
