@@ -5,28 +5,30 @@ frequent label and ties go to the smaller label in code-point order.  It stays
 a distributed table, written once to the shared checkpoint folder, and is
 attached to other tables by a join -- never collected into the driver, so the
 number of labels may grow with the data.
+
+The join carries no hint.  Spark knows the size of the written table and sends a
+small one to every task; a larger one is shuffled, and adaptive execution splits
+the partition of a label that holds much of the data.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelcast.operators.ranking import with_position
-from panelcast.runtime import BROADCAST_MAX_ROWS, materialize
+from panelcast.runtime import stored
 
 
 @dataclass(frozen=True)
 class Dictionary:
-    """A fitted label dictionary and its size."""
+    """A fitted label dictionary."""
 
     table: DataFrame  # columns: label column, n_rows, index column (double)
     label: str
     index: str
-    size: int  # number of labels
-    total: int  # rows the labels were counted over
 
     def attach(self, df: DataFrame, on: str | None = None, how: str = "left") -> DataFrame:
         """Add the index column to ``df`` by exact label match on column ``on``.
@@ -35,17 +37,7 @@ class Dictionary:
         must reject them filter or report those rows.
         """
         on = on or self.label
-        small = self.table.select(F.col(self.label).alias(on), self.index)
-        if self.size <= BROADCAST_MAX_ROWS:
-            return df.join(F.broadcast(small), on, how)
-        # Too many labels to broadcast.  Labels holding a large share of the rows
-        # would each land in one shuffle task, so they are joined by broadcast
-        # (there are at most HOT_SHARE_DIVISOR of them) and only the rest shuffles.
-        hot_rows = self.table.where(F.col("n_rows") * HOT_SHARE_DIVISOR > F.lit(self.total))
-        hot = F.broadcast(hot_rows.select(F.col(self.label).alias(on), self.index))
-        hot_part = df.join(hot, on, "inner")
-        cold_part = df.join(hot.select(on), on, "left_anti").join(small, on, how)
-        return hot_part.unionByName(cold_part)
+        return df.join(self.table.select(F.col(self.label).alias(on), self.index), on, how)
 
 
 def count_labels(df: DataFrame, label: str, count_name: str = "n_rows") -> DataFrame:
@@ -57,60 +49,27 @@ def count_labels(df: DataFrame, label: str, count_name: str = "n_rows") -> DataF
     )
 
 
-# A label is hot when it holds more than 1/HOT_SHARE_DIVISOR of the rows.
-HOT_SHARE_DIVISOR = 1000
-
-
 def fit_dictionary(counts: DataFrame, label: str, index: str, count_name: str = "n_rows") -> Dictionary:
     """Number the labels of ``counts`` (one row per label) from 0 by descending count."""
-    counts = materialize(counts)
-    size, total = counts.agg(F.count(F.lit(1)), F.coalesce(F.sum(count_name), F.lit(0))).first()
-    ranked = with_position(
-        counts, [F.col(count_name).desc(), F.col(label).asc()], "_pos", n_rows=size
-    )
-    table = ranked.select(
-        label, count_name, (F.col("_pos") - 1).cast("double").alias(index)
-    )
-    return Dictionary(materialize(table), label, index, size, total)
+    ranked = with_position(counts, [F.col(count_name).desc(), F.col(label).asc()], "_pos")
+    table = ranked.select(label, count_name, (F.col("_pos") - 1).cast("double").alias(index))
+    return Dictionary(stored(table, "dictionary"), label, index)
 
 
 def fit_dictionaries(stats: DataFrame, specs: list[tuple[int, str, str]], count_name: str = "n_rows") -> list[Dictionary]:
-    """Fit several dictionaries from one materialized table of label counts.
+    """Fit several dictionaries from one table of label counts.
 
     ``stats`` has a ``_set`` column naming which label set a row counts (as from
     grouping sets), the label columns and ``count_name``; each spec is
-    ``(set id, label column, index column)``.  Sizes come from one small
-    aggregate; sets that are small enough are ranked together by a window
-    partitioned by set, larger ones by the distributed ranking.
+    ``(set id, label column, index column)``.  All sets are ranked in one pass.
     """
-    set_ids = [s for s, _, _ in specs]
-    sizes = {
-        r["_set"]: (r["_n"], r["_total"])
-        for r in stats.where(F.col("_set").isin(set_ids))
-        .groupBy("_set")
-        .agg(F.count(F.lit(1)).alias("_n"), F.sum(count_name).alias("_total"))
-        .collect()
-    }
-    out = []
-    label = F.coalesce(*[F.col(c) for _, c, _ in specs])
-    small = [s for s in set_ids if sizes.get(s, (0, 0))[0] <= BROADCAST_MAX_ROWS]
-    ranked_small = None
-    if small:
-        w = Window.partitionBy("_set").orderBy(F.col(count_name).desc(), label.asc())
-        ranked_small = materialize(
-            stats.where(F.col("_set").isin(small)).withColumn("_pos", F.row_number().over(w))
-        )
-    for set_id, col, index in specs:
-        size, total = sizes.get(set_id, (0, 0))
-        if set_id in small:
-            ranked = ranked_small.where(F.col("_set") == set_id)
-        else:
-            ranked = with_position(
-                stats.where(F.col("_set") == set_id),
-                [F.col(count_name).desc(), F.col(col).asc()], "_pos", n_rows=size,
-            )
-        table = ranked.select(col, count_name, (F.col("_pos") - 1).cast("double").alias(index))
-        if set_id not in small:
-            table = materialize(table)
-        out.append(Dictionary(table, col, index, int(size), int(total or 0)))
-    return out
+    labels = stats.where(F.col("_set").isin([s for s, _, _ in specs])).select(
+        "_set", F.coalesce(*[F.col(c) for _, c, _ in specs]).alias("_label"), count_name)
+    ranked = stored(with_position(labels, [F.col(count_name).desc(), F.col("_label").asc()], "_pos", within="_set"), "dictionaries")
+    return [
+        Dictionary(
+            ranked.where(F.col("_set") == set_id).select(
+                F.col("_label").alias(label), count_name, (F.col("_pos") - 1).cast("double").alias(index)),
+            label, index)
+        for set_id, label, index in specs
+    ]

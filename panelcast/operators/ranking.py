@@ -1,11 +1,10 @@
 """Positions in a total order over a whole table.
 
 ``row_number()`` over a window without ``PARTITION BY`` moves every row into one
-task.  That is fine for a table whose size has been counted and is small; for a
-larger one the rows are range-sorted across many partitions, the sorted copy is
-checkpointed so its partition boundaries are fixed, and each row's position is
-its offset within its partition plus the sizes of all earlier partitions.  Only
-one number per partition ever meets in a single task.
+task.  Here the rows are range-sorted across many partitions, the sorted copy is
+checkpointed so its partition boundaries are fixed, and a row's position is its
+offset within its partition plus the rows in all earlier partitions.  Only one
+number per partition (and group) ever meets in a single task.
 """
 
 from __future__ import annotations
@@ -13,59 +12,41 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from panelcast.runtime import BROADCAST_MAX_ROWS, materialize
+from panelcast.runtime import materialize
 
 _LOW_BITS = (1 << 33) - 1  # monotonically_increasing_id keeps the row offset in its low 33 bits
 
 
-def with_position(
-    df: DataFrame, order: list[Column], name: str = "position", n_rows: int | None = None
-) -> DataFrame:
+def with_position(df: DataFrame, order: list[Column], name: str = "position", within: str | None = None) -> DataFrame:
     """Add ``name``: the 1-based position of each row under ``order``.
 
     ``order`` must be a total order (ties broken), so positions are repeatable.
-    ``n_rows`` is the counted size of ``df`` when the caller knows it.
+    With ``within``, a column of few distinct values and no NULL, positions start
+    anew for each of them.
     """
-    if n_rows is None:
-        n_rows = df.count()
-    if n_rows <= BROADCAST_MAX_ROWS:
-        return df.withColumn(name, F.row_number().over(Window.orderBy(*order)))
-    return _distributed_position(df, order, name)
-
-
-def _distributed_position(df: DataFrame, order: list[Column], name: str) -> DataFrame:
-    ordered = materialize(df.orderBy(*order))
+    group = F.col(within) if within else F.lit(0)
+    ordered = materialize(df.withColumn("_group", group).orderBy("_group", *order))
     tagged = ordered.withColumn("_part", F.spark_partition_id()).withColumn(
         "_offset", F.monotonically_increasing_id().bitwiseAND(F.lit(_LOW_BITS))
     )
-    sizes = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_size"))
-    # One row per partition: a cumulative sum over them is bounded by the partition count.
-    starts = sizes.withColumn(
-        "_start",
-        F.sum("_size").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)),
-    ).select("_part", F.coalesce("_start", F.lit(0)).alias("_start"))
+    sizes = tagged.groupBy("_group", "_part").agg(F.count(F.lit(1)).alias("_size"), F.min("_offset").alias("_low"))
+    before = Window.partitionBy("_group").orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    starts = sizes.select("_group", "_part", (F.coalesce(F.sum("_size").over(before), F.lit(0)) - F.col("_low")).alias("_start"))
+    # One row per partition and group in it, so a broadcast stays small.
     return (
-        tagged.join(F.broadcast(starts), "_part")
+        tagged.join(F.broadcast(starts), ["_group", "_part"])
         .withColumn(name, (F.col("_start") + F.col("_offset") + 1).cast("long"))
-        .drop("_part", "_offset", "_start")
+        .drop("_group", "_part", "_offset", "_start")
     )
 
 
-def with_later_minimum(
-    df: DataFrame, order_col: str, value_col: str, name: str, n_rows: int | None = None
-) -> DataFrame:
+def with_later_minimum(df: DataFrame, order_col: str, value_col: str, name: str) -> DataFrame:
     """Add ``name``: the minimum of ``value_col`` over rows with a strictly larger
     ``order_col`` (NULL for the last row).  ``order_col`` must be unique.
 
-    Small tables use one descending window.  Larger ones are range-partitioned
-    on ``order_col``: each partition takes its own running minimum, and the
+    Each partition of a range partitioning takes its own running minimum, and the
     minimum of all later partitions (one number per partition) is added.
     """
-    if n_rows is None:
-        n_rows = df.count()
-    if n_rows <= BROADCAST_MAX_ROWS:
-        w = Window.orderBy(F.col(order_col).desc()).rowsBetween(Window.unboundedPreceding, -1)
-        return df.withColumn(name, F.min(value_col).over(w))
     parts = materialize(df.repartitionByRange(order_col)).withColumn("_part", F.spark_partition_id())
     local = Window.partitionBy("_part").orderBy(F.col(order_col).desc()).rowsBetween(
         Window.unboundedPreceding, -1

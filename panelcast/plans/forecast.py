@@ -16,6 +16,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,7 +24,7 @@ from panelcast.functions.keys import DEFAULT_SPLIT_SEED, is_training_row
 from panelcast.operators.encoding import Dictionary, count_labels, fit_dictionaries, fit_dictionary
 from panelcast.operators.regression import LinearModel, fit_linear, regression_metrics
 from panelcast.plans.cleaning import annual_housing_rows, wage_candidates
-from panelcast.runtime import BROADCAST_MAX_ROWS, materialize, persist_bounded
+from panelcast.runtime import materialize
 
 HORIZON = (2022, 2030)
 LOCATION_INDEX = "location_index"
@@ -47,10 +48,10 @@ class PanelData:
         return [d.index for d in self.dictionaries] + ["TIME"]
 
     def persisted(self) -> "PanelData":
-        """The same panel with its rows kept for reuse when their counted size
-        allows; for jobs that make several passes and release them at the end."""
+        """The same panel with its rows kept, in memory or on the executors' disks,
+        for jobs that make several passes and release them at the end."""
         return PanelData(
-            persist_bounded(self.rows, self.n_rows), self.keys, self.dictionaries, self.fill_value,
+            self.rows.persist(StorageLevel.MEMORY_AND_DISK), self.keys, self.dictionaries, self.fill_value,
             self.n_rows, self.n_missing, self.terms,
         )
 
@@ -103,26 +104,19 @@ class PanelFit:
     def test_metrics(self) -> DataFrame:
         return regression_metrics(self.test_residuals(), "label", "prediction")
 
-    def grid(
-        self, domains: list[DataFrame], horizon: tuple[int, int] = HORIZON, sizes: list[int] | None = None
-    ) -> DataFrame:
+    def grid(self, domains: list[DataFrame], horizon: tuple[int, int] = HORIZON) -> DataFrame:
         """Score every combination of the key ``domains`` (one per key, in key order,
         each a distinct one-column table) with every year of ``horizon``.
 
-        The first domain stays distributed; the others and the years are small,
-        counted, and broadcast into a nested-loop join.
+        The first domain stays distributed.  Spark knows the size of the others, which
+        are dictionaries, and chooses the join.
         """
         years = self.spark.range(horizon[0], horizon[1] + 1).select(
             F.col("id").cast("int").alias("TIME")
         )
         small = years
-        small_rows = max(0, horizon[1] - horizon[0] + 1)
-        for i, domain in enumerate(domains[1:], start=1):
-            n = sizes[i] if sizes is not None and sizes[i] is not None else domain.count()
-            small_rows *= n
+        for domain in domains[1:]:
             small = domain.crossJoin(small)
-        if small_rows <= BROADCAST_MAX_ROWS:
-            small = F.broadcast(small)
         grid = domains[0].crossJoin(small)
         for key, dictionary in zip(self.keys, self.dictionaries):
             grid = dictionary.attach(grid, key, how="inner")
@@ -203,18 +197,18 @@ def prepare_housing(housing_obs: DataFrame, seed: int = DEFAULT_SPLIT_SEED) -> P
 
 def valid_wage_rows(wage_obs: DataFrame, locations: Dictionary) -> DataFrame:
     """Wage rows with a valid year and value and a location the dictionary knows."""
-    known = locations.table.select("LOCATION")
     candidates = wage_candidates(wage_obs).select("LOCATION", "TIME", "Value")
-    if locations.size <= BROADCAST_MAX_ROWS:
-        known = F.broadcast(known)
-    return candidates.join(known, "LOCATION", "left_semi")
+    return candidates.join(locations.table.select("LOCATION"), "LOCATION", "left_semi")
 
 
 def prepare_wages(
-    wage_obs: DataFrame, housing_obs: DataFrame, seed: int = DEFAULT_SPLIT_SEED
+    wage_obs: DataFrame, housing_obs: DataFrame, seed: int = DEFAULT_SPLIT_SEED, locations: Dictionary | None = None
 ) -> PanelData:
-    """Valid wage rows, imputed, with the housing location index."""
-    locations = location_dictionary_of(housing_obs)
+    """Valid wage rows, imputed, with the housing location index.
+
+    ``locations`` is the fitted dictionary of ``housing_obs``, if there is one already.
+    """
+    locations = locations or location_dictionary_of(housing_obs)
     valid = valid_wage_rows(wage_obs, locations)
     n_rows, present, mean = valid.agg(
         F.count(F.lit(1)), F.count("Value"), F.avg("Value")
@@ -250,7 +244,6 @@ def housing_grid(fit: PanelFit, wage_obs: DataFrame, horizon: tuple[int, int] =
     return fit.grid(
         [wage_location_domain(wage_obs, locations), subjects.table.select("SUBJECT")],
         horizon,
-        sizes=[None, subjects.size],
     )
 
 

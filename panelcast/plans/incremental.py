@@ -3,21 +3,20 @@
 from __future__ import annotations
 
 import math
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from panelcast.operators.merging import merge, merged_ids, snapshot
 from panelcast.operators.ranking import with_position
-from panelcast.operators.upsert import UpsertTable, buckets_for
 from panelcast.plans.snapshots import HOUSE_COLUMNS, HOUSE_KEY
-from panelcast.runtime import materialize, run_path
+from panelcast.runtime import run_path, stored
 from panelcast.sources.tables import Tables
 
 DEFAULT_BATCHES = 4
 
 
-def pending_deliveries(obs: DataFrame, deliveries: DataFrame, table: UpsertTable) -> DataFrame:
+def pending_deliveries(obs: DataFrame, deliveries: DataFrame, done: DataFrame) -> DataFrame:
     """Deliveries not merged yet, with their receipt time.  Ids that observations
     carry but the delivery log lacks are included with a NULL time, so they sort
     (and are merged) first and lose to every received version."""
@@ -27,7 +26,6 @@ def pending_deliveries(obs: DataFrame, deliveries: DataFrame, table: UpsertTable
         .join(known.select("DELIVERY_ID"), "DELIVERY_ID", "left_anti")
         .withColumn("RECEIVED_AT", F.lit(None).cast("timestamp"))
     )
-    done = table.merged_sources().withColumnRenamed("id", "DELIVERY_ID")
     return known.unionByName(orphans).join(done, "DELIVERY_ID", "left_anti")
 
 
@@ -38,44 +36,27 @@ def merge_in_arrival_order(
     state_dir: str,
     batch_size: int | None = None,
     max_batches: int | None = None,
-) -> UpsertTable:
+) -> None:
     """Merge pending deliveries into the table in ``state_dir`` in order of receipt
-    time, then delivery id, ``batch_size`` deliveries per commit.
+    time, then delivery id, ``batch_size`` deliveries at a time (by default a fourth).
 
-    The pending observations are stamped with their receipt time and batch
-    number in one pass and staged partitioned by batch, so each commit reads
-    only its own rows.  Already merged deliveries are skipped, so a run stopped
-    at any point (or limited by ``max_batches``) continues where it stopped when
-    called again.
+    Already merged deliveries are skipped, so a run stopped at any point (or limited
+    by ``max_batches``) continues where it stopped when called again.
     """
-    table = UpsertTable(spark, state_dir, HOUSE_KEY, HOUSE_COLUMNS)
-    pending = pending_deliveries(obs, deliveries, table)
-    n = pending.count()
-    if n == 0:
-        return table
-    batch_size = batch_size or max(1, math.ceil(n / DEFAULT_BATCHES))
+    done = merged_ids(spark, state_dir).where("kind = 'delivery'").select(F.col("id").alias("DELIVERY_ID"))
     order = [F.col("RECEIVED_AT").asc_nulls_first(), F.col("DELIVERY_ID").asc()]
-    positioned = with_position(pending, order, "_pos", n_rows=n).withColumn(
-        "_batch", ((F.col("_pos") - 1) / batch_size).cast("long")
-    )
-    batches = materialize(positioned.select("DELIVERY_ID", "RECEIVED_AT", "_batch"))
-    stage = f"{state_dir}/staging/{uuid.uuid4().hex}"
-    obs.join(batches, "DELIVERY_ID").write.partitionBy("_batch").parquet(stage)
-    # A new table is sized from the rows to merge; an existing one keeps its layout.
-    table = UpsertTable(
-        spark, state_dir, HOUSE_KEY, HOUSE_COLUMNS, buckets=buckets_for(spark.read.parquet(stage).count())
-    )
-    n_batches = math.ceil(n / batch_size)
-    for b in range(n_batches if max_batches is None else min(n_batches, max_batches)):
-        ids = batches.where(F.col("_batch") == b).select("DELIVERY_ID")
-        rows = spark.read.parquet(stage).where(F.col("_batch") == b)
-        table.merge(rows, ids)
-    return table
+    pending = stored(with_position(pending_deliveries(obs, deliveries, done), order, "place"), "pending_deliveries")
+    n = pending.count()
+    size = batch_size or max(1, math.ceil(n / DEFAULT_BATCHES))
+    for first in range(0, n, size)[:max_batches]:
+        batch = pending.where(F.col("place").between(first + 1, first + size)).drop("place")
+        merge(obs.join(batch, "DELIVERY_ID"), batch.select("DELIVERY_ID"), "delivery", state_dir, HOUSE_KEY, HOUSE_COLUMNS)
 
 
 def incremental_house_upsert(spark: SparkSession, root: str, state_dir: str | None = None) -> DataFrame:
     """Merge all deliveries that the table in ``state_dir`` (by default a new one) lacks,
     in batches, and return the current housing panel."""
     t = Tables(spark, root)
-    table = merge_in_arrival_order(spark, t.house_price_obs, t.deliveries, state_dir or run_path(spark, "incremental_house_upsert"))
-    return table.read().select(*HOUSE_COLUMNS)
+    state_dir = state_dir or run_path(spark, "incremental_house_upsert")
+    merge_in_arrival_order(spark, t.house_price_obs, t.deliveries, state_dir)
+    return snapshot(spark, state_dir).select(*HOUSE_COLUMNS)

@@ -81,8 +81,9 @@ def measure_correlations(spark: SparkSession, root: str) -> DataFrame:
             F.expr("stack(2, 'year', year, 'location_index', location_index)").alias("feature", "corr"),
         )
 
-    housing = corr("housing", prepare_housing(t.house_price_obs).rows)
-    wage = corr("wages", prepare_wages(t.wage_obs, t.house_price_obs).rows)
+    prices = prepare_housing(t.house_price_obs)
+    housing = corr("housing", prices.rows)
+    wage = corr("wages", prepare_wages(t.wage_obs, t.house_price_obs, locations=prices.dictionaries[0]).rows)
     return housing.unionByName(wage)
 
 
@@ -115,12 +116,13 @@ def feature_statistics(spark: SparkSession, root: str) -> DataFrame:
             F.expr(f"stack({len(features)}, {stack})").alias("feature", "mean", "stddev"),
         )
 
+    prices = prepare_housing(t.house_price_obs)
     housing = stats(
-        "housing", prepare_housing(t.house_price_obs).rows,
+        "housing", prices.rows,
         [("location", "location_index"), ("subject", "subject_index"), ("year", "TIME")],
     )
     wage = stats(
-        "wages", prepare_wages(t.wage_obs, t.house_price_obs).rows,
+        "wages", prepare_wages(t.wage_obs, t.house_price_obs, locations=prices.dictionaries[0]).rows,
         [("location", "location_index"), ("year", "TIME")],
     )
     return housing.unionByName(wage)
@@ -146,8 +148,9 @@ def split_assignment(spark: SparkSession, root: str) -> DataFrame:
             F.when(F.col("is_train"), "train").otherwise("test").alias("side"),
         ).agg(F.count(F.lit(1)).alias("n_rows"))
 
-    housing = sides("housing", prepare_housing(t.house_price_obs).rows)
-    wage = sides("wages", prepare_wages(t.wage_obs, t.house_price_obs).rows)
+    prices = prepare_housing(t.house_price_obs)
+    housing = sides("housing", prices.rows)
+    wage = sides("wages", prepare_wages(t.wage_obs, t.house_price_obs, locations=prices.dictionaries[0]).rows)
     return housing.unionByName(wage)
 
 

@@ -17,30 +17,6 @@ import uuid
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
-# Dictionaries, domains and other fitted tables up to this many rows are joined by
-# broadcast; larger ones are joined by shuffle with hot keys split off.  A row of
-# such a table is a short label plus a few numbers, so this bounds a broadcast to
-# well under 100 MB.
-BROADCAST_MAX_ROWS = 1_000_000
-
-
-# Tables read by several passes of one job are kept in executor memory (spilling
-# to disk) up to this many rows.  Beyond it each pass rescans the Parquet input,
-# which reads only the needed columns and costs less than spilling whole rows.
-CACHE_MAX_ROWS = 50_000_000
-
-
-def persist_bounded(df: DataFrame, n_rows: int) -> DataFrame:
-    """Persist ``df`` for reuse when its counted size is at most ``CACHE_MAX_ROWS``.
-
-    Persisted partitions lost with an executor are recomputed from the lineage,
-    which starts at the input files, so the result does not change.
-    """
-    if n_rows <= CACHE_MAX_ROWS:
-        return df.persist(StorageLevel.MEMORY_AND_DISK)
-    return df
-
-
 def shared_dir(spark: SparkSession) -> str:
     """Return the shared checkpoint folder, creating a private one only locally."""
     sc = spark.sparkContext
@@ -90,3 +66,14 @@ def materialize(df: DataFrame) -> DataFrame:
         return kept.checkpoint(eager=True)
     finally:
         kept.unpersist()
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` below the shared checkpoint folder and continue from the files.
+
+    Unlike a checkpoint, written files tell Spark their size, so a join with the
+    table needs no hint to send a small one to every task.
+    """
+    path = run_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

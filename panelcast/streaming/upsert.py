@@ -1,7 +1,7 @@
 """Structured Streaming upsert of housing observations into the current panel.
 
 Each micro-batch is stamped with its deliveries' receipt times (a stream-static
-join) and merged into an :class:`~panelcast.operators.upsert.UpsertTable`.
+join) and merged into the last snapshot of the panel (:mod:`panelcast.operators.merging`).
 Merging picks a winner per key, so an epoch that a restart replays changes
 nothing, and a second stream may go on with the same table.  No watermark is set,
 so late deliveries are never dropped; they simply win or lose by the version order.
@@ -9,10 +9,10 @@ so late deliveries are never dropped; they simply win or lose by the version ord
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from panelcast.operators.upsert import UpsertTable
+from panelcast.operators.merging import merge
 from panelcast.plans.snapshots import HOUSE_COLUMNS, HOUSE_KEY
 
 
@@ -22,17 +22,13 @@ def stamp(stream: DataFrame, deliveries: DataFrame) -> DataFrame:
 
 
 def start_house_upsert(
-    spark: SparkSession, stream: DataFrame, deliveries: DataFrame, state_dir: str, checkpoint: str,
-    available_now: bool = True, buckets: int | None = None,
+    stream: DataFrame, deliveries: DataFrame, state_dir: str, checkpoint: str, available_now: bool = True,
 ) -> StreamingQuery:
-    """Start the upsert of ``stream`` (rows of house_price_obs) into ``state_dir``.
-
-    A new table gets ``buckets`` buckets; ``buckets_for`` gives a number for its expected rows.
-    """
-    table = UpsertTable(spark, state_dir, HOUSE_KEY, HOUSE_COLUMNS, buckets)
+    """Start the upsert of ``stream`` (rows of house_price_obs) into ``state_dir``."""
 
     def merge_batch(batch: DataFrame, epoch_id: int) -> None:
-        table.merge(batch, [epoch_id], kind="epoch")
+        epoch = batch.sparkSession.createDataFrame([(epoch_id,)], "id long")
+        merge(batch, epoch, "epoch", state_dir, HOUSE_KEY, HOUSE_COLUMNS)
 
     writer = stamp(stream, deliveries).writeStream.foreachBatch(merge_batch).option(
         "checkpointLocation", checkpoint
@@ -40,7 +36,3 @@ def start_house_upsert(
     if available_now:
         writer = writer.trigger(availableNow=True)
     return writer.start()
-
-
-def current_panel(spark: SparkSession, state_dir: str) -> DataFrame | None:
-    return UpsertTable(spark, state_dir, HOUSE_KEY, HOUSE_COLUMNS).read()

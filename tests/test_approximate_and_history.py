@@ -7,6 +7,7 @@ import tempfile
 from collections import Counter
 from datetime import datetime, timedelta, timezone
 
+from panelcast.operators.merging import merge, merged_ids, snapshot
 from panelcast.plans import deliveries, incremental, quality
 from panelcast.plans.snapshots import HOUSE_COLUMNS, CURRENT_HOUSE_PANEL_SQL
 from panelcast.sources.schemas import DELIVERIES
@@ -106,14 +107,13 @@ def test_incremental_upsert_resumes_and_ignores_batching(spark, small_root):
     t = Tables(spark, small_root)
     state = tempfile.mkdtemp(prefix="upsert-")
     incremental.merge_in_arrival_order(spark, t.house_price_obs, t.deliveries, state, batch_size=3, max_batches=2)
-    table = incremental.merge_in_arrival_order(spark, t.house_price_obs, t.deliveries, state, batch_size=5)
-    assert_same(table.read().select(*HOUSE_COLUMNS), small_root, CURRENT_HOUSE_PANEL_SQL)
-    other = incremental.merge_in_arrival_order(
-        spark, t.house_price_obs, t.deliveries, tempfile.mkdtemp(prefix="upsert-"), batch_size=1000
-    )
-    a = sorted(map(str, table.read().select(*HOUSE_COLUMNS).collect()))
-    b = sorted(map(str, other.read().select(*HOUSE_COLUMNS).collect()))
-    assert a == b
+    assert merged_ids(spark, state).count() == 6
+    # A merge that stopped before its ids were noted leaves a snapshot that does not count.
+    snapshot(spark, state).limit(1).write.parquet(f"{state}/snapshots/3")
+    incremental.merge_in_arrival_order(spark, t.house_price_obs, t.deliveries, state, batch_size=20)
+    assert_same(snapshot(spark, state).select(*HOUSE_COLUMNS), small_root, CURRENT_HOUSE_PANEL_SQL)
+    ids = [r.id for r in merged_ids(spark, state).collect()]
+    assert len(ids) == len(set(ids))
 
 
 def _row_key(row):
@@ -129,7 +129,6 @@ def test_house_preview_rows_are_real_rows(spark, small_root):
 
 
 def test_upsert_merge_with_one_hot_key_matches_brute_force(spark):
-    from panelcast.operators.upsert import UpsertTable
     from panelcast.plans.snapshots import HOUSE_KEY
 
     # Made-up versions for the test: one key holds most rows of every batch,
@@ -147,9 +146,9 @@ def test_upsert_merge_with_one_hot_key_matches_brute_force(spark):
         batches.append(rows)
     schema = "LOCATION string, SUBJECT string, MEASURE string, FREQUENCY string, TIME string, " \
              "Value double, FLAG_CODES string, DELIVERY_ID long, RECEIVED_AT timestamp"
-    table = UpsertTable(spark, tempfile.mkdtemp(prefix="upsert-"), HOUSE_KEY, HOUSE_COLUMNS, buckets=4)
+    state = tempfile.mkdtemp(prefix="upsert-")
     for b, rows in enumerate(batches):
-        table.merge(spark.createDataFrame(rows, schema), [b])
+        merge(spark.createDataFrame(rows, schema), spark.range(b, b + 1), "delivery", state, HOUSE_KEY, HOUSE_COLUMNS)
 
     def order(r):
         value = r[5]
@@ -161,7 +160,7 @@ def test_upsert_merge_with_one_hot_key_matches_brute_force(spark):
         key = r[:5]
         if key not in expected or order(r) > order(expected[key]):
             expected[key] = r
-    got = {tuple(r[:5]): r for r in table.read().collect()}
+    got = {tuple(r[:5]): r for r in snapshot(spark, state).collect()}
     assert got.keys() == expected.keys()
     for key, r in expected.items():
         g = got[key]

@@ -12,7 +12,6 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from panelcast.operators import encoding, ranking
 from panelcast.operators.encoding import count_labels, fit_dictionary
 from panelcast.operators.ranking import with_later_minimum, with_position
 from panelcast.operators.regression import EmptyTrainingSet, fit_linear, regression_metrics
@@ -32,36 +31,29 @@ def test_dictionary_orders_by_count_then_code_point(spark):
     assert {r["label"]: r["idx"] for r in attached.collect()} == {"a": 2.0, "q": None, None: None}
 
 
-def test_distributed_positions_equal_a_single_window(spark, monkeypatch):
+def test_positions_equal_a_sorted_list(spark):
     rows = [(random.Random(i).randint(0, 40), f"k{i:04d}") for i in range(700)]
     df = spark.createDataFrame(rows, "n int, k string").repartition(5)
     order = [F.col("n").desc(), F.col("k").asc()]
     expected = {r["k"]: i + 1 for i, r in enumerate(sorted(df.collect(), key=lambda r: (-r["n"], r["k"])))}
-    monkeypatch.setattr(ranking, "BROADCAST_MAX_ROWS", 10)
     got = {r["k"]: r["p"] for r in with_position(df, order, "p").collect()}
     assert got == expected
+    groups: dict[int, int] = {}
+    within = {r.k: r.p for r in with_position(df.withColumn("g", F.col("n") % 3), order, "p", within="g").collect()}
+    for k in expected:
+        g = rows[int(k[1:])][0] % 3
+        groups[g] = groups.get(g, 0) + 1
+        assert within[k] == groups[g]
+    assert with_position(df.limit(0), order, "p").count() == 0
 
 
-def test_distributed_later_minimum_equals_brute_force(spark, monkeypatch):
+def test_later_minimum_equals_brute_force(spark):
     rng = random.Random(7)
     rows = [(i, rng.randint(0, 10_000)) for i in range(400)]
     df = spark.createDataFrame(rows, "id long, v long").repartition(3)
     expected = {i: min((v for j, v in rows if j > i), default=None) for i, _ in rows}
-    for limit in (10, 10_000_000):
-        monkeypatch.setattr(ranking, "BROADCAST_MAX_ROWS", limit)
-        got = {r["id"]: r["m"] for r in with_later_minimum(df, "id", "v", "m").collect()}
-        assert got == expected
-
-
-def test_large_dictionary_join_splits_hot_labels(spark, monkeypatch):
-    rows = [("HOT",)] * 300 + [(f"c{i}",) for i in range(200)] + [(None,)]
-    df = spark.createDataFrame(rows, "label string")
-    small = fit_dictionary(count_labels(df, "label"), "label", "idx")
-    monkeypatch.setattr(encoding, "BROADCAST_MAX_ROWS", 5)
-    big = fit_dictionary(count_labels(df, "label"), "label", "idx")
-    a = sorted(small.attach(df).collect(), key=lambda r: (r["label"] is None, r["label"] or ""))
-    b = sorted(big.attach(df).collect(), key=lambda r: (r["label"] is None, r["label"] or ""))
-    assert a == b and len(b) == len(rows)
+    got = {r["id"]: r["m"] for r in with_later_minimum(df, "id", "v", "m").collect()}
+    assert got == expected
 
 
 def _brute_ols(x, y):
@@ -148,13 +140,14 @@ def test_latest_version_order(spark):
     assert got["k3"]["n_versions"] == 3
 
 
-def test_large_dictionary_path_gives_the_same_fit(spark, small_root, monkeypatch):
+def test_fit_does_not_depend_on_how_dictionaries_are_joined(spark, small_root):
     obs = Tables(spark, small_root).house_price_obs
     small = fc.fit_housing(obs)
-    monkeypatch.setattr(encoding, "BROADCAST_MAX_ROWS", 3)
-    monkeypatch.setattr(ranking, "BROADCAST_MAX_ROWS", 3)
-    large = fc.fit_housing(obs)
-    for a, b in zip(small.dictionaries, large.dictionaries):
-        assert sorted(map(tuple, a.table.collect())) == sorted(map(tuple, b.table.collect()))
-    assert large.model.coefficients == pytest.approx(small.model.coefficients, rel=1e-12)
-    assert large.rows.count() == small.rows.count()
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        shuffled = fc.fit_housing(obs)
+        assert shuffled.model.coefficients == pytest.approx(small.model.coefficients, rel=1e-12)
+        assert shuffled.rows.count() == small.rows.count()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)

@@ -5,13 +5,14 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from panelcast.functions.stats import plain_number_text
+from panelcast.operators.merging import snapshot
 from panelcast.plans.cleaning import housing_rejects
 from panelcast.plans.feeds import LEDGER_SCHEMA, load_pending, loaded_table, quarantined_lines
 from panelcast.runtime import output_path
 from panelcast.sources.feeds import split_fields
 from panelcast.sources.schemas import HOUSE_PRICE_OBS
 from panelcast.sources.tables import Tables
-from panelcast.streaming.upsert import current_panel, start_house_upsert
+from panelcast.streaming.upsert import start_house_upsert
 
 
 def test_quotes_anywhere_in_a_line(spark):
@@ -64,5 +65,5 @@ def test_second_stream_into_one_table_keeps_all_rows(spark, tmp_path):
         row = (f"XAB{k}", "REAL", "IDX2015", "A", "2019", 1.0, None, 1)
         spark.createDataFrame([row], HOUSE_PRICE_OBS).write.parquet(f"{tmp_path}/in{k}")
         stream = spark.readStream.schema(HOUSE_PRICE_OBS).parquet(f"{tmp_path}/in{k}")
-        start_house_upsert(spark, stream, deliveries, f"{tmp_path}/state", f"{tmp_path}/checkpoint{k}").awaitTermination()
-    assert {r.LOCATION for r in current_panel(spark, f"{tmp_path}/state").collect()} == {"XAB0", "XAB1"}
+        start_house_upsert(stream, deliveries, f"{tmp_path}/state", f"{tmp_path}/checkpoint{k}").awaitTermination()
+    assert {r.LOCATION for r in snapshot(spark, f"{tmp_path}/state").collect()} == {"XAB0", "XAB1"}
