@@ -44,11 +44,12 @@ class LinearModel:
     intercept: float
     n_train: int
 
-    def predict(self) -> Column:
+    def predict(self, **values: Column) -> Column:
+        """The fitted value; ``values`` stand in for features that are not columns of that name."""
         expr = F.lit(self.intercept)
         for i, b in enumerate(self.coefficients):
             if b != 0.0:
-                expr = expr + F.lit(b) * self.scaler.z(i)
+                expr = expr + F.lit(b) * self.scaler.z(i, values.get(self.scaler.features[i]))
         return expr
 
     def report(self, spark) -> DataFrame:

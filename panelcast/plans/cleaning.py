@@ -23,12 +23,12 @@ def _not_nan(c: str) -> Column:
     return ~F.isnan(F.col(c)) | F.col(c).isNull()
 
 
-def annual_housing_rows(obs: DataFrame) -> DataFrame:
-    """Valid annual housing rows: ``LOCATION, SUBJECT, TIME`` (int year), ``Value``."""
+def annual_housing_rows(obs: DataFrame, also: tuple[str, ...] = ()) -> DataFrame:
+    """Valid annual housing rows: ``LOCATION, SUBJECT, TIME`` (int year), ``Value`` and the columns ``also``."""
     year = trimmed_year("TIME")
     return (
         obs.where(F.col("FREQUENCY") == "A")
-        .select("LOCATION", "SUBJECT", year.alias("TIME"), VALUE)
+        .select("LOCATION", "SUBJECT", year.alias("TIME"), VALUE, *also)
         .where(
             F.col("TIME").isNotNull()
             & F.col("LOCATION").isNotNull()

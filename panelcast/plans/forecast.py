@@ -229,9 +229,11 @@ def fit_housing(housing_obs: DataFrame, seed: int = DEFAULT_SPLIT_SEED) -> Panel
     return prepare_housing(housing_obs, seed).fit()
 
 
-def fit_wages(wage_obs: DataFrame, housing_obs: DataFrame, seed: int = DEFAULT_SPLIT_SEED) -> PanelFit:
+def fit_wages(
+    wage_obs: DataFrame, housing_obs: DataFrame, seed: int = DEFAULT_SPLIT_SEED, locations: Dictionary | None = None
+) -> PanelFit:
     """Pooled wage trend: Value on (housing location index, year)."""
-    return prepare_wages(wage_obs, housing_obs, seed).fit()
+    return prepare_wages(wage_obs, housing_obs, seed, locations).fit()
 
 
 def housing_grid(fit: PanelFit, wage_obs: DataFrame, horizon: tuple[int, int] = HORIZON) -> DataFrame:

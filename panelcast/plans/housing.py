@@ -59,13 +59,14 @@ def run_housing_job(
     out_dir: str,
     seed: int = DEFAULT_SPLIT_SEED,
     horizon: tuple[int, int] = HORIZON,
+    panel_path: str | None = None,
 ) -> JobResult:
     """Clean, fit, forecast and publish the housing panel under ``out_dir``.
 
     Writes ``panel/`` (CSV, header ``LOCATION,SUBJECT,TIME,Value (Housing - IDX2015)``,
     sorted by keys and year), ``quarantine/`` (rejected annual rows with a
     reason, Parquet) and ``report/`` (coefficients, intercept and test metrics,
-    Parquet).  Every folder is replaced; the output depends only on the input,
+    Parquet).  ``panel_path`` names another place for the CSV files.  Every folder is replaced; the output depends only on the input,
     so a rerun after a stop publishes the same rows.
     """
     quarantine_path = f"{out_dir}/quarantine"
@@ -74,7 +75,7 @@ def run_housing_job(
     report_path = f"{out_dir}/report"
     model_report(fit).write.mode("overwrite").parquet(report_path)
     panel = housing_output(fit, wage_obs, horizon)
-    panel_path = f"{out_dir}/panel"
+    panel_path = panel_path or f"{out_dir}/panel"
     write_csv(
         panel.select(*KEYS, "TIME", F.col(HOUSING_VALUE).alias(HOUSING_VALUE_HEADER), "is_forecast"),
         panel_path,
@@ -290,5 +291,5 @@ def export_panel_csv(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     base = output_path(spark, root, "export_panel_csv")
     housing = run_housing_job(spark, t.house_price_obs, t.wage_obs, f"{base}/housing")
-    run_wages_job(spark, t.wage_obs, t.house_price_obs, f"{base}/wages")
+    run_wages_job(spark, t.wage_obs, t.house_price_obs, f"{base}/wages", locations=housing.fit.dictionaries[0])
     return housing.panel

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelcast.functions.keys import DEFAULT_SPLIT_SEED
+from panelcast.operators.encoding import Dictionary
 from panelcast.plans.cleaning import wage_reject_reason
 from panelcast.plans.forecast import (
     HORIZON,
@@ -53,20 +54,24 @@ def run_wages_job(
     out_dir: str,
     seed: int = DEFAULT_SPLIT_SEED,
     horizon: tuple[int, int] = HORIZON,
+    panel_path: str | None = None,
+    locations: Dictionary | None = None,
 ) -> JobResult:
     """Clean, fit, forecast and publish the wage panel under ``out_dir``.
 
     Same layout as the housing job: ``panel/`` (CSV, header
     ``LOCATION,TIME,Value (Average - USD)``), ``quarantine/`` and ``report/``.
+    ``panel_path`` names another place for the CSV files; ``locations`` is the fitted
+    dictionary of ``housing_obs``, if there is one already.
     """
     from panelcast.plans.housing import model_report
 
-    fit = prepare_wages(wage_obs, housing_obs, seed).persisted().fit()
+    fit = prepare_wages(wage_obs, housing_obs, seed, locations).persisted().fit()
     quarantine_path = f"{out_dir}/quarantine"
     wage_rejects(wage_obs, fit).write.mode("overwrite").parquet(quarantine_path)
     report_path = f"{out_dir}/report"
     model_report(fit).write.mode("overwrite").parquet(report_path)
-    panel_path = f"{out_dir}/panel"
+    panel_path = panel_path or f"{out_dir}/panel"
     write_csv(
         wages_output(fit, horizon).select(
             *KEYS, "TIME", F.col(WAGES_VALUE).alias(WAGES_VALUE_HEADER), "is_forecast"

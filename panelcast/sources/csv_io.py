@@ -10,6 +10,7 @@ parser's unquoted-empty value maps to NULL while ``""`` stays an empty string.
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 CSV_OPTIONS = {
@@ -58,3 +59,25 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType | str) -> Data
         .option("mode", "FAILFAST")
         .csv(path)
     )
+
+
+def read_named_columns(spark: SparkSession, path: str, columns: str) -> DataFrame:
+    """Columns of CSV files found by their header names, in any order and among others.
+
+    ``columns`` declares names and types, as in ``LOCATION string, Value double``.  An
+    empty field is NULL; other text stays as it is, line breaks inside quotes included.
+    A field that is no value of its type, or a file of a folder with another header, is
+    an error.  One task reads a file, since a line break alone does not end a record.
+    """
+    options = {**CSV_OPTIONS, "nullValue": READ_NULL_MARKER, "emptyValue": "", "multiLine": "true"}
+    wanted = T.StructType.fromDDL(columns)
+    header = spark.read.options(**options).csv(path).columns
+    missing = [name for name in wanted.names if name not in header]
+    if missing:
+        raise ValueError(f"{path} has no column {', '.join(missing)}")
+    kinds = {field.name: field.dataType for field in wanted}
+    schema = T.StructType([T.StructField(name, kinds.get(name, T.StringType())) for name in header])
+    rows = spark.read.schema(schema).options(**options, enforceSchema="false", mode="FAILFAST").csv(path)
+    return rows.select(*[
+        F.nullif(F.col(f"`{f.name}`"), F.lit("")).alias(f.name) if f.dataType == T.StringType() else F.col(f"`{f.name}`")
+        for f in wanted])

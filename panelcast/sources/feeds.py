@@ -91,7 +91,7 @@ def parse_lines(lines: DataFrame, layout: FeedLayout) -> DataFrame:
     data = data.withColumn("fields", split_fields(F.col("_line")))
     checks = []
     for i, (_, dtype) in enumerate(layout.fields):
-        field = F.col("fields")[i]
+        field = F.get("fields", F.lit(i))  # short lines may be looked at before they are dropped
         if dtype == "double":
             checks.append(_number_ok(field))
         elif dtype == "int":
@@ -112,7 +112,7 @@ def typed_rows(parsed: DataFrame, layout: FeedLayout) -> DataFrame:
     """Rows of parsed lines that passed, typed by the layout's declared schema."""
     cols = []
     for i, (name, dtype) in enumerate(layout.fields):
-        field = F.col("fields")[i]
+        field = F.get("fields", F.lit(i))  # short lines may be looked at before they are dropped
         if dtype == "double":
             cols.append(field.try_cast("double").alias(name))
         elif dtype == "int":

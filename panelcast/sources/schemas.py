@@ -30,6 +30,7 @@ DELIVERIES = struct(
 FEED_LINES = struct(("DELIVERY_ID", L), ("LINE_NO", I), ("LINE", S))
 LOCATION_CODES = struct(("LOCATION", S), ("NAME", S), ("LEVEL", S), ("PARENT", S))
 SUBJECT_CODES = struct(("SUBJECT", S), ("DESCRIPTION", S), ("MEASURE", S))
+EXCHANGE_RATES = struct(("LOCATION", S), ("TIME", I), ("Value", D))
 
 TABLES: dict[str, T.StructType] = {
     "house_price_obs": HOUSE_PRICE_OBS,
@@ -38,6 +39,7 @@ TABLES: dict[str, T.StructType] = {
     "feed_lines": FEED_LINES,
     "location_codes": LOCATION_CODES,
     "subject_codes": SUBJECT_CODES,
+    "exchange_rates": EXCHANGE_RATES,
 }
 
 # Output panels.  The value column keeps the unit in its name, as the published

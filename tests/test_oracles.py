@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import pytest
 
-from panelcast.plans import deliveries, feeds, housing, incremental, panels, preparation, quality, snapshots, wages
+from panelcast.plans import currency, deliveries, feeds, housing, incremental, panels, preparation, quality, scoring, snapshots, wages
 from tests.oracle import assert_same
 
 CASES = [
@@ -28,6 +28,9 @@ CASES = [
     (housing.scaled_housing_features, housing.SCALED_HOUSING_FEATURES_SQL),
     (housing.export_panel_csv, housing.HOUSING_OUTPUT_SQL),
     (housing.housing_backtest, housing.HOUSING_BACKTEST_SQL),
+    (currency.wage_measure_conversion, currency.WAGE_MEASURE_CONVERSION_SQL),
+    (currency.affordability_forecast, currency.AFFORDABILITY_FORECAST_SQL),
+    (scoring.score_pending_feeds, scoring.SCORE_PENDING_FEEDS_SQL),
     (preparation.input_profile, preparation.INPUT_PROFILE_SQL),
     (preparation.location_dictionary, preparation.LOCATION_DICTIONARY_SQL),
     (preparation.subject_dictionary, preparation.SUBJECT_DICTIONARY_SQL),
