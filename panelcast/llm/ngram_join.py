@@ -139,8 +139,8 @@ def _possible_links(nodes: DataFrame, percent: int) -> DataFrame:
     members = dealt.join(sized, "element").join(nodes.select("node", "n", "signature"), "node")
 
     def labels(group: pa.RecordBatch) -> np.ndarray:
-        bits, _ = binary_rows(group.column("signature"))
-        return possible_groups(group.column("n").to_numpy(), bits.reshape(group.num_rows, -1), percent)
+        bits, offsets = binary_rows(group.column("signature"))
+        return possible_groups(group.column("n").to_numpy(), np.split(bits, offsets[1:-1]), percent)
 
     return _links(_in_blocks(members, "element"), "element", labels)
 

@@ -1,6 +1,7 @@
 """Signature trees over sets: which sets may be similar, found by pruning whole branches.
 
-A set's signature is a bitmap with one bit per element hash.  A tree node holds the
+A set's signature is a bitmap with one bit per element hash.  Larger sets have longer
+bitmaps, as a full one would tell nothing.  A tree node holds the
 OR of the bitmaps below it and the range of their set sizes.  Two nodes are compared
 by the largest overlap any pair of their sets could have; a pair of nodes below the
 needed overlap is dropped with everything under it.
@@ -10,18 +11,41 @@ from __future__ import annotations
 
 import numpy as np
 
+# A signature has the power of two from this on that gives each element four bits.
 SIGNATURE_BITS = 2048
+# Signatures compared at once are shortened to fit this.
+_MATRIX_BYTES = 1 << 25
 _FANOUT = 8
 _SLICE = 1 << 14
 
 
 def signature(elements: np.ndarray) -> np.ndarray:
     """Bitmap of a set of 64-bit hashes, as bytes."""
-    bits = np.zeros(SIGNATURE_BITS, bool)
-    bits[(elements >> np.uint64(20)) % np.uint64(SIGNATURE_BITS)] = True
+    bits = np.zeros(max(SIGNATURE_BITS, 1 << (4 * len(elements) - 1).bit_length()), bool)
+    bits[(elements >> np.uint64(20)) % np.uint64(len(bits))] = True
     return np.packbits(bits)
 
 
+def _even(sizes: np.ndarray, signatures: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """Signatures of one length, and how many elements of each set share a bit with another one.
+
+    A bit is a hash modulo the length.  So a shorter signature repeats, which can only
+    overstate an overlap, and the parts of a longer one are joined by OR.
+    """
+    length = np.array([len(s) for s in signatures])
+    most = max(SIGNATURE_BITS // 8, 1 << (_MATRIX_BYTES // len(sizes)).bit_length() - 1)
+    width = min(int(length.max()), most)
+    even, spare = np.empty((len(sizes), width), np.uint8), np.empty(len(sizes), np.int64)
+    for own in np.unique(length):
+        rows = np.flatnonzero(length == own)
+        bits = np.stack([signatures[k] for k in rows])
+        if own > width:
+            bits = np.bitwise_or.reduce(bits.reshape(len(rows), -1, width), axis=1)
+        spare[rows] = sizes[rows] - np.bitwise_count(bits).sum(axis=1, dtype=np.int64)
+        even[rows] = np.tile(bits, (1, width // bits.shape[1]))
+    return even, spare
+
+
 def linked(labels: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
     """Merge the groups named by ``labels`` along the links ``a``-``b``."""
     while len(a):
@@ -55,18 +79,19 @@ class _Level:
         return (100 + percent) * most >= percent * (self.low[i] + self.low[j])
 
 
-def possible_groups(sizes: np.ndarray, signatures: np.ndarray, percent: int) -> np.ndarray:
+def possible_groups(sizes: np.ndarray, signatures: list[np.ndarray], percent: int) -> np.ndarray:
     """Group label (a row number) per set, so that sets which may be similar share a group.
 
-    ``signatures`` has one row of bytes per set.  Pairs inside one group already are
+    ``signatures`` has the bytes of each set's signature.  Pairs inside one group already are
     not looked at again, so many copies of one text cost little.
     """
     n = len(sizes)
     labels = np.arange(n)
-    order = np.lexsort((signatures[:, 0], sizes))
-    bits = np.ascontiguousarray(signatures[order]).view(np.uint64)
+    even, spare = _even(sizes, signatures)
+    order = np.lexsort((even[:, 0], sizes))
+    bits = np.ascontiguousarray(even[order]).view(np.uint64)
     sizes = sizes[order]
-    levels = [_Level(bits, sizes, sizes, sizes - np.bitwise_count(bits).sum(axis=1, dtype=np.int64))]
+    levels = [_Level(bits, sizes, sizes, spare[order])]
     while len(levels[-1].low) > _FANOUT:
         levels.append(levels[-1].above())
     i, j = np.triu_indices(len(levels[-1].low), 1 if len(levels) == 1 else 0)

@@ -16,7 +16,18 @@ import sentencepiece
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from panelcast.llm import chat, fingerprints, ngram_join, packing, passages, quality_classifier, quality_rules, sharding, toxicity
+from panelcast.llm import (
+    chat,
+    fingerprints,
+    ngram_join,
+    packing,
+    passages,
+    quality_classifier,
+    quality_rules,
+    sharding,
+    signature_tree,
+    toxicity,
+)
 from panelcast.llm.sentence_pieces import PieceTable
 from panelcast.llm.signature_tree import possible_groups, signature
 from panelcast.llm.suffix_intervals import repeated_windows
@@ -70,11 +81,17 @@ def test_similar_documents_equal_brute_force(docs, none, monkeypatch, block):
     assert ngram_join.similar_documents(none).count() == 0
 
 
-def test_signature_tree_loses_no_similar_pair():
+@pytest.mark.parametrize("matrix_bytes", [1 << 25, 1 << 17])
+def test_signature_tree_loses_no_similar_pair(monkeypatch, matrix_bytes):
+    monkeypatch.setattr(signature_tree, "_MATRIX_BYTES", matrix_bytes)
     pick = np.random.default_rng(3)
     sets = [np.unique(pick.integers(0, 1 << 63, pick.integers(5, 400), dtype=np.uint64)) for _ in range(150)]
     sets += [np.unique(np.concatenate((s[1:], pick.integers(0, 1 << 63, 1, dtype=np.uint64)))) for s in sets[:60]]
-    groups = possible_groups(np.array([len(s) for s in sets]), np.stack([signature(s) for s in sets]), 80)
+    large = [np.unique(pick.integers(0, 1 << 63, n, dtype=np.uint64)) for n in range(2000, 4000, 100)]
+    sets += large + [s[: len(s) * 9 // 10] for s in large]
+    groups = possible_groups(np.array([len(s) for s in sets]), [signature(s) for s in sets], 80)
+    # Long sets that have nothing in common are told apart.
+    assert matrix_bytes < 1 << 25 or len(set(groups[-20:])) == 20
     for a, x in enumerate(sets):
         for b, y in enumerate(sets):
             both = len(np.intersect1d(x, y))
