@@ -26,11 +26,12 @@ def signature(elements: np.ndarray) -> np.ndarray:
     return np.packbits(bits)
 
 
-def _even(sizes: np.ndarray, signatures: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    """Signatures of one length, and how many elements of each set share a bit with another one.
+def _even(sizes: np.ndarray, signatures: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Signatures of one length, how often each repeats in it, and how many elements of
+    each set share a bit with another one.
 
-    A bit is a hash modulo the length.  So a shorter signature repeats, which can only
-    overstate an overlap, and the parts of a longer one are joined by OR.
+    A bit is a hash modulo the length.  So a shorter signature is repeated, and the parts
+    of a longer one are joined by OR.
     """
     length = np.array([len(s) for s in signatures])
     most = max(SIGNATURE_BITS // 8, 1 << (_MATRIX_BYTES // len(sizes)).bit_length() - 1)
@@ -43,7 +44,7 @@ def _even(sizes: np.ndarray, signatures: list[np.ndarray]) -> tuple[np.ndarray,
             bits = np.bitwise_or.reduce(bits.reshape(len(rows), -1, width), axis=1)
         spare[rows] = sizes[rows] - np.bitwise_count(bits).sum(axis=1, dtype=np.int64)
         even[rows] = np.tile(bits, (1, width // bits.shape[1]))
-    return even, spare
+    return even, np.maximum(width // length, 1), spare
 
 
 def linked(labels: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -63,18 +64,20 @@ def linked(labels: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
 
 
 class _Level:
-    def __init__(self, bits: np.ndarray, low: np.ndarray, high: np.ndarray, spare: np.ndarray):
-        self.bits, self.low, self.high, self.spare = bits, low, high, spare
+    def __init__(self, bits: np.ndarray, repeats: np.ndarray, low: np.ndarray, high: np.ndarray, spare: np.ndarray):
+        self.bits, self.repeats, self.low, self.high, self.spare = bits, repeats, low, high, spare
 
     def above(self) -> _Level:
         at = np.arange(0, len(self.low), _FANOUT)
-        return _Level(np.bitwise_or.reduceat(self.bits, at), np.minimum.reduceat(self.low, at),
+        return _Level(np.bitwise_or.reduceat(self.bits, at), np.minimum.reduceat(self.repeats, at), np.minimum.reduceat(self.low, at),
                       np.maximum.reduceat(self.high, at), np.maximum.reduceat(self.spare, at))
 
     def possible(self, i: np.ndarray, j: np.ndarray, percent: int) -> np.ndarray:
         """Whether some pair below nodes ``i`` and ``j`` can reach the similarity."""
         # Elements that share a bit with another one of their set can overlap unseen.
         common = np.bitwise_count(self.bits[i] & self.bits[j]).sum(axis=1, dtype=np.int64)
+        # A bit that both have comes again with the longer of the two signatures.
+        common //= np.minimum(self.repeats[i], self.repeats[j])
         most = np.minimum(common + np.minimum(self.spare[i], self.spare[j]), np.minimum(self.high[i], self.high[j]))
         return (100 + percent) * most >= percent * (self.low[i] + self.low[j])
 
@@ -87,11 +90,11 @@ def possible_groups(sizes: np.ndarray, signatures: list[np.ndarray], percent: in
     """
     n = len(sizes)
     labels = np.arange(n)
-    even, spare = _even(sizes, signatures)
+    even, repeats, spare = _even(sizes, signatures)
     order = np.lexsort((even[:, 0], sizes))
     bits = np.ascontiguousarray(even[order]).view(np.uint64)
     sizes = sizes[order]
-    levels = [_Level(bits, sizes, sizes, spare[order])]
+    levels = [_Level(bits, repeats[order], sizes, sizes, spare[order])]
     while len(levels[-1].low) > _FANOUT:
         levels.append(levels[-1].above())
     i, j = np.triu_indices(len(levels[-1].low), 1 if len(levels) == 1 else 0)

@@ -90,8 +90,8 @@ def test_signature_tree_loses_no_similar_pair(monkeypatch, matrix_bytes):
     large = [np.unique(pick.integers(0, 1 << 63, n, dtype=np.uint64)) for n in range(2000, 4000, 100)]
     sets += large + [s[: len(s) * 9 // 10] for s in large]
     groups = possible_groups(np.array([len(s) for s in sets]), [signature(s) for s in sets], 80)
-    # Long sets that have nothing in common are told apart.
-    assert matrix_bytes < 1 << 25 or len(set(groups[-20:])) == 20
+    # Sets that have nothing in common are told apart, short ones also beside long ones.
+    assert matrix_bytes < 1 << 25 or len(set(groups[-20:])) == 20 and len(set(groups[:150])) == 150
     for a, x in enumerate(sets):
         for b, y in enumerate(sets):
             both = len(np.intersect1d(x, y))
