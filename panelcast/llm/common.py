@@ -47,7 +47,9 @@ def whole_row(df: DataFrame, name: str = "row") -> Column:
 
 def slices(batch: pa.RecordBatch, column: str) -> Iterator[pa.RecordBatch]:
     """Rows of a batch, a few megabytes of ``column`` at a time; a longer value comes alone."""
-    size = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
+    values = batch.column(column)
+    length = pc.multiply(pc.list_value_length(values), 4) if pa.types.is_list(values.type) else pc.binary_length(values)
+    size = pc.fill_null(length, 0).to_numpy(zero_copy_only=False)
     ends = np.concatenate(([0], np.cumsum(size, dtype=np.int64)))
     begin = 0
     while begin < batch.num_rows:

@@ -2,8 +2,9 @@
 
 All spans of a word that the vocabulary knows are the edges of its lattice.  Encoding
 starts from single characters and joins, again and again, the two neighbours whose
-joint span is the best edge, as a byte-pair model demands.  Each distinct word is
-worked out once per batch, all words together, and remembered by the task.
+joint span is the best edge, as a byte-pair model demands.  Distinct words are worked
+out many at a time, and a task remembers the latest.  A word longer than ``LONG_WORD``
+characters is cut where no edge crosses, which changes no id, and joined with a heap.
 Characters outside the vocabulary become their UTF-8 bytes.
 
 Decoding gives the text back exactly.  NULL and empty texts have no pieces.
@@ -11,22 +12,37 @@ Decoding gives the text back exactly.  NULL and empty texts have no pieces.
 
 from __future__ import annotations
 
+import heapq
 import os
 import re
+from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from panelcast.llm.common import map_values
 from panelcast.llm.words import mix, powers
 
+LONG_WORD = 64
+
 _SPACE = "▁"
 _WORD = re.compile(f"{_SPACE}+[^{_SPACE}]*|[^{_SPACE}]+")
-_REMEMBERED = 1 << 19
+_WORD_START = re.compile(f"(?<!{_SPACE}){_SPACE}")
+# Characters of a text whose words a task lists at a time.
+_PART = 1 << 20
+# Words a task remembers, and words it works out together.
+_REMEMBERED = 1 << 17
+_TOGETHER = 1 << 14
+# Characters of a long word that are searched for a cut at a time.
+_WINDOW = 1 << 16
 _NO_PIECE = -1
+_SLOT_BITS = 20
 
 
 def _span_hashes(text: str):
@@ -47,6 +63,9 @@ class PieceTable:
     hashes: np.ndarray
     ids: np.ndarray
     ranks: np.ndarray
+    longest: int
+    slots: np.ndarray
+    fullest: int
 
     @classmethod
     def load(cls, model: str) -> PieceTable:
@@ -60,15 +79,87 @@ class PieceTable:
         score = np.array([reader.get_score(k) for k in plain])
         rank = np.unique(-score, return_inverse=True)[1]
         by = np.argsort(hashes)
-        return cls(pieces, reader.piece_to_id("<0x00>"), hashes[by], np.array(plain)[by], rank[by])
+        hashes = hashes[by]
+        # The leading bits of a hash tell where in the table to start looking.
+        size = np.bincount((hashes >> np.uint64(64 - _SLOT_BITS)).astype(np.int64), minlength=1 << _SLOT_BITS)
+        return cls(pieces, reader.piece_to_id("<0x00>"), hashes, np.array(plain)[by], rank[by],
+                   max(len(pieces[k]) for k in plain), (np.cumsum(size) - size).astype(np.int32), int(size.max()))
 
     def find(self, hashes: np.ndarray) -> np.ndarray:
         """Row of each hash in this table, or -1."""
-        at = np.minimum(np.searchsorted(self.hashes, hashes), len(self.hashes) - 1)
+        last = len(self.hashes) - 1
+        at = np.minimum(self.slots[hashes >> np.uint64(64 - _SLOT_BITS)], last)
+        for _ in range(self.fullest - 1):
+            at = np.minimum(at + (self.hashes[at] < hashes), last)
         return np.where(self.hashes[at] == hashes, at, _NO_PIECE)
 
-    def encode_words(self, words: list[str]) -> list[np.ndarray]:
-        """Piece ids of each word."""
+    def _edges(self, text: str) -> np.ndarray:
+        """Rank of the piece that begins at each place, by length; -1 where there is none."""
+        span, n = _span_hashes(text), len(text)
+        edges = np.full((self.longest + 1, n), _NO_PIECE, np.int32)
+        for length in range(2, min(self.longest, n) + 1):
+            start = np.arange(n - length + 1)
+            found = self.find(span(start, start + length))
+            edges[length, start] = np.where(found >= 0, self.ranks[found], _NO_PIECE)
+        return edges
+
+    def _parts(self, word: str) -> Iterator[tuple[str, np.ndarray]]:
+        """A long word, cut where no edge crosses, and the edges of each part."""
+        begin, size = 0, _WINDOW
+        while begin < len(word):
+            text = word[begin : begin + size]
+            edges, end = self._edges(text), len(text)
+            if begin + end < len(word):
+                crossed = np.zeros(end + 1, np.int32)
+                for length in range(2, self.longest + 1):
+                    start = np.flatnonzero(edges[length] >= 0)
+                    crossed[start + 1] += 1
+                    crossed[start + length] -= 1
+                # Edges that begin near the end may reach beyond the window.
+                free = np.flatnonzero(np.cumsum(crossed)[1 : max(end - self.longest, 0) + 1] == 0)
+                if len(free) == 0:
+                    size *= 2
+                    continue
+                end = int(free[-1]) + 1
+            yield text[:end], edges[:, :end]
+            begin, size = begin + end, _WINDOW
+
+    def _encode_long(self, word: str) -> bytes:
+        """Piece ids of a long word."""
+        ids = []
+        for text, edges in self._parts(word):
+            n = len(text)
+            # End of the symbol that begins at each place, and start of the one that ends there.
+            ends, starts = list(range(1, n + 1)), list(range(-1, n))
+            first = np.flatnonzero(edges[2] >= 0)
+            heap = list(zip(edges[2, first].tolist(), first.tolist(), (first + 1).tolist(), (first + 2).tolist(), strict=True))
+            heapq.heapify(heap)
+            while heap:
+                _, start, middle, end = heapq.heappop(heap)
+                if ends[start] != middle or ends[middle] != end:
+                    continue
+                ends[start], ends[middle], starts[end] = end, _NO_PIECE, start
+                for a, b, c in ((starts[start], start, end), (start, end, ends[end] if end < n else n + self.longest)):
+                    if a >= 0 and c <= n and c - a <= self.longest and edges[c - a, a] >= 0:
+                        heapq.heappush(heap, (int(edges[c - a, a]), a, b, c))
+            start = np.flatnonzero(np.array(ends) != _NO_PIECE)
+            ids.append(self._ids(text, start, np.append(start[1:], n))[0])
+        return np.concatenate(ids).tobytes()
+
+    def _ids(self, text: str, start: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of spans, bytes for those outside the vocabulary, and how many each span has."""
+        found = self.find(_span_hashes(text)(start, end))
+        ids, n = np.where(found >= 0, self.ids[found], _NO_PIECE), np.ones(len(start), np.int64)
+        if (ids < 0).any():
+            unknown = np.flatnonzero(ids < 0)
+            raw = [text[a:z].encode() for a, z in zip(start[unknown].tolist(), end[unknown].tolist(), strict=True)]
+            n[unknown] = [len(r) for r in raw]
+            ids = np.repeat(ids, n)
+            ids[ids < 0] = self.first_byte + np.frombuffer(b"".join(raw), np.uint8).astype(np.int64)
+        return ids.astype(np.int32), n
+
+    def encode_words(self, words: list[str]) -> list[bytes]:
+        """Piece ids of each word, as 32-bit numbers."""
         text = "".join(words)
         span = _span_hashes(text)
         lengths = np.array([len(w) for w in words])
@@ -95,47 +186,77 @@ class PieceTable:
         word, start, end = (np.concatenate([d[k] for d in done]) for k in range(3))
         order = np.argsort(start)
         word, start, end = word[order], start[order], end[order]
-        found = self.find(span(start, end))
-        ids = np.where(found >= 0, self.ids[found], _NO_PIECE)
-        if (ids < 0).any():
-            parts = [[i] if i >= 0 else [self.first_byte + b for b in text[a:z].encode()]
-                     for i, a, z in zip(ids.tolist(), start.tolist(), end.tolist(), strict=True)]
-            word = np.repeat(word, [len(p) for p in parts])
-            ids = np.array([i for p in parts for i in p])
-        return np.split(ids.astype(np.int32), np.searchsorted(word, np.arange(1, len(words))))
-
-    def encode(self, text: Column) -> Column:
-        """Piece ids of a text."""
+        ids, n = self._ids(text, start, end)
+        ends = 4 * np.searchsorted(np.repeat(word, n), np.arange(len(words) + 1))
+        raw = ids.tobytes()
+        return [raw[a:b] for a, b in zip(ends[:-1].tolist(), ends[1:].tolist(), strict=True)]
+
+    def encode_texts(self, texts: pa.Array, known: dict[str, bytes]) -> pa.Array:
+        """Piece ids of each text; ``known`` remembers words from one call to the next."""
+        found: list[list[bytes]] = [[] for _ in texts]
+        waiting: list[tuple[int, list[str]]] = []
+
+        def settle() -> None:
+            for (row, _), ids in zip(waiting, self._look_up([words for _, words in waiting], known), strict=True):
+                found[row].append(ids)
+            waiting.clear()
+
+        n = 0
+        for row, value in enumerate(texts):
+            own = (value.as_py() or "").replace(" ", _SPACE)
+            own, start = _SPACE + own if own else own, 0
+            while start < len(own):
+                cut = _WORD_START.search(own, start + _PART)
+                end = cut.start() if cut else len(own)
+                waiting.append((row, _WORD.findall(own, start, end)))
+                n, start = n + end - start, end
+                if n >= _PART:
+                    settle()
+                    n = 0
+        settle()
+        rows = [b"".join(parts) for parts in found]
+        offsets = np.cumsum([0, *[len(r) // 4 for r in rows]], dtype=np.int32)
+        return pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.frombuffer(b"".join(rows), np.int32)))
+
+    def _look_up(self, lists: list[list[str]], known: dict[str, bytes]) -> list[bytes]:
+        """Piece ids of each list of words."""
+        wanted = set().union(*lists)
+        new = wanted.difference(known)
+        if len(known) + len(new) > _REMEMBERED:
+            # Words that come again and again stay.
+            kept = {w: known[w] for w in wanted.intersection(known)}
+            known.clear()
+            known.update(kept)
+        long = [w for w in new if len(w) > LONG_WORD]
+        for some in batched(new.difference(long), _TOGETHER):
+            known.update(zip(some, self.encode_words(list(some)), strict=True))
+        known.update((w, self._encode_long(w)) for w in long)
+        found = [b"".join(map(known.__getitem__, words)) for words in lists]
+        for w in long:
+            del known[w]
+        return found
+
+    def encoded(self, df: DataFrame, text: str = "text") -> DataFrame:
+        """``ids`` of every text, with the other columns of ``df`` in ``row``."""
         table, known = self, {}
+        return map_values(df, text, "ids array<int>", lambda texts: [table.encode_texts(texts, known)])
 
-        def ids(texts: pa.Array) -> pa.Array:
-            found = []
-            for value in texts:
-                own = (value.as_py() or "").replace(" ", _SPACE)
-                found.append(_WORD.findall(_SPACE + own) if own else [])
-            new = list({w for words in found for w in words if w not in known})
-            if len(known) + len(new) > _REMEMBERED:
-                known.clear()
-                new = list({w for words in found for w in words})
-            for k in range(0, len(new), 50_000):
-                known.update(zip(new[k : k + 50_000], table.encode_words(new[k : k + 50_000]), strict=True))
-            none = np.zeros(0, np.int32)
-            return pa.array([np.concatenate([known[w] for w in words]) if words else none for words in found], pa.list_(pa.int32()))
-
-        ids.__annotations__ = {"texts": pa.Array, "return": pa.Array}
-        return F.arrow_udf(ids, "array<int>")(text)
-
-    def decode(self, ids: Column) -> Column:
-        """The text of piece ids."""
+    def decoded(self, df: DataFrame, ids: str = "ids") -> DataFrame:
+        """``text`` that the ids stand for, with the other columns of ``df`` in ``row``."""
         table = [p.replace(_SPACE, " ").encode() for p in self.pieces]
         for k in range(256):
             table[self.first_byte + k] = bytes([k])
+        size = np.array([len(t) for t in table])
 
-        def texts(ids: pa.Array) -> pa.Array:
-            return pa.array([b"".join([table[i] for i in row.as_py() or []])[1:].decode("utf-8", "replace") for row in ids])
+        def texts(rows: pa.Array) -> list[pa.Array]:
+            own = rows.flatten()
+            n = pc.fill_null(pc.list_value_length(rows), 0).to_numpy(zero_copy_only=False)
+            ends = np.concatenate(([0], np.cumsum(size[own.to_numpy()])))[np.concatenate(([0], np.cumsum(n)))].tolist()
+            raw = b"".join(map(table.__getitem__, own.to_pylist()))
+            # A text begins with the space that encoding put there.
+            return [pa.array([raw[a + 1 : b].decode("utf-8", "replace") for a, b in zip(ends[:-1], ends[1:], strict=True)], pa.string())]
 
-        texts.__annotations__ = {"ids": pa.Array, "return": pa.Array}
-        return F.arrow_udf(texts, "string")(ids)
+        return map_values(df, ids, "text string", texts)
 
 
 def document_pieces(spark: SparkSession, root: str, model: str | None = None) -> DataFrame:
@@ -144,7 +265,9 @@ def document_pieces(spark: SparkSession, root: str, model: str | None = None) ->
     ``model`` is by default ``piece_bpe_32k.model`` in the folder that TOKENIZER_DIR names.
     """
     model = model or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
-    docs = spark.read.parquet(f"{root}/documents.parquet").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    docs = spark.read.parquet(f"{root}/documents.parquet").select("doc_id", "text")
     table = PieceTable.load(model)
-    encoded = docs.withColumn("ids", table.encode(F.col("text")))
-    return encoded.select("doc_id", "ids", (table.decode(F.col("ids")) == F.col("text")).alias("round_trip"))
+    # A checksum tells whether the text came back, so only one copy of it goes through the tasks.
+    encoded = table.encoded(docs.withColumn("text_sha256", F.sha2(F.coalesce("text", F.lit("")), 256)))
+    decoded = table.decoded(encoded.select("row.*", "ids", F.col("ids").alias("to_decode")), "to_decode")
+    return decoded.select("row.doc_id", "row.ids", (F.sha2("text", 256) == F.col("row.text_sha256")).alias("round_trip"))

@@ -11,6 +11,7 @@ import re
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import sentencepiece
 from pyspark.sql import functions as F
@@ -24,6 +25,7 @@ from panelcast.llm import (
     passages,
     quality_classifier,
     quality_rules,
+    sentence_pieces,
     sharding,
     signature_tree,
     toxicity,
@@ -155,12 +157,25 @@ def test_hilbert_curve_steps_to_neighbours():
     assert (np.abs(np.diff(side[np.argsort(number)], axis=0)).sum(axis=1) == 1).all()
 
 
-def test_sentence_pieces_equal_the_library_and_decode(docs):
+@pytest.mark.parametrize(("remembered", "window"), [(1 << 17, 1 << 16), (7, 32)])
+def test_sentence_pieces_equal_the_library_and_decode(docs, none, monkeypatch, remembered, window):
+    monkeypatch.setattr(sentence_pieces, "_REMEMBERED", remembered)
+    monkeypatch.setattr(sentence_pieces, "_WINDOW", window)
+    monkeypatch.setattr(sentence_pieces, "_PART", 8 * window)
     model = f"{os.environ['TOKENIZER_DIR']}/piece_bpe_32k.model"
     table, reference = PieceTable.load(model), sentencepiece.SentencePieceProcessor(model_file=model)
-    rows = docs.select("text", table.encode(F.col("text")).alias("ids")).select("*", table.decode(F.col("ids")).alias("back"))
-    for r in rows.collect():
-        assert r.ids == reference.encode(r.text or "") and r.back == (r.text or "")
+    pick = random.Random(4)
+    # Made-up words of many letters, digits and signs without a space.
+    long = ["".join(pick.choices(letters, k=n)) for letters, n in (
+        ("etaoinshr", 100_000), ("the=", 3000), ("中文字é🙂", 2000), ("a", 900), ("\u2581ab", 500), ("qxzjkwvß0", 700))]
+    known: dict[str, bytes] = {}
+    found = table.encode_texts(pa.array([*long, " ".join(long), None]), known).to_pylist()
+    assert found == [reference.encode(t) for t in [*long, " ".join(long), ""]]
+    encoded = table.encoded(docs.select("text", F.col("text").alias("row")))
+    back = table.decoded(encoded.select("row.row", "ids", F.col("ids").alias("again")), "again")
+    for r in back.select("row.row", "row.ids", "text").collect():
+        assert r.ids == reference.encode(r.row or "") and r.text == (r.row or "")
+    assert table.encoded(none).count() == 0
 
 
 def test_text_statistics_and_base_rule(docs, none):
@@ -241,6 +256,14 @@ def test_fingerprints_estimate_similarity(spark, docs):
     assert all(len(r.f) == (fingerprints.BINS if (r.text or "").split() else 0) and "." not in r.f for r in prints)
 
 
+def test_fingerprints_of_unrelated_short_texts_differ(spark):
+    # Made-up texts of one to twelve words, none of which two texts share.
+    rows = [(" ".join(f"a{k}x{j}" for j in range(k % 12 + 1)), " ".join(f"b{k}y{j}" for j in range(k % 12 + 1))) for k in range(600)]
+    prints = spark.createDataFrame(rows, "a string, b string").select(*[fingerprints.fingerprint(F.col(c)).alias(c) for c in "ab"])
+    found = [r.near for r in prints.select(fingerprints.likeness(F.col("a"), F.col("b")).alias("near")).collect()]
+    assert max(found) < 0.15 and sum(found) / len(found) < 0.02
+
+
 def test_shards_fit_and_hold_every_row(spark, docs, none, tmp_path):
     same = spark.createDataFrame([(7, f"text {k}", None) for k in range(300)], SCHEMA)
     rows = docs.unionByName(same)
