@@ -14,6 +14,7 @@ from pyspark.sql.types import StructField, StructType
 from panelcast.runtime import run_path
 
 SLICE_BYTES = 1 << 21
+_FILTER_BITS = 23
 
 # Separators of words: the six ASCII white-space characters.
 WHITE_SPACE = "[ \\t-\\r]+"
@@ -74,3 +75,22 @@ def map_values(df: DataFrame, column: str, made: str, work: Callable[[pa.Array],
                 yield pa.record_batch([part.column("row"), *work(part.column("value"))], schema.names)
 
     return rows.mapInArrow(run, schema)
+
+
+def membership_bits(df: DataFrame, column: str) -> np.ndarray:
+    """A bitmap of fixed size (one megabyte) that has the leading bits of every hash in ``column``."""
+    # Spark's bitmap buckets count from 1.
+    bit = F.shiftrightunsigned(column, 64 - _FILTER_BITS) + 1
+    parts = df.select(bit.alias("bit")).groupBy(F.bitmap_bucket_number("bit").alias("part")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position("bit")).alias("bits")).collect()
+    found = np.zeros(1 << _FILTER_BITS - 3, np.uint8)
+    for row in parts:
+        size = len(row.bits)
+        found[(row.part - 1) * size : row.part * size] = np.frombuffer(bytes(row.bits), np.uint8)
+    return found
+
+
+def may_contain(bits: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """Which hashes the table behind ``bits`` may hold; it never misses one."""
+    place = hashes.view(np.uint64) >> np.uint64(64 - _FILTER_BITS)
+    return (bits[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8)) & 1 == 1

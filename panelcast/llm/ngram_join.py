@@ -27,7 +27,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelcast.llm.common import slices, written
+from panelcast.llm.common import may_contain, membership_bits, slices, written
 from panelcast.llm.components import components
 from panelcast.llm.groups import binary_rows, whole_groups
 from panelcast.llm.signature_tree import linked, possible_groups, signature
@@ -40,7 +40,6 @@ BLOCK = 2048
 BLOCK_ELEMENTS = 1 << 20
 # An element counts as frequent if it is in the prefix of more than this share of all texts.
 FREQUENT_SHARE = 1 / 1000
-_FILTER_BITS = 23
 
 
 def shingle_sets(texts: pa.Array, size: int) -> Iterator[np.ndarray]:
@@ -145,25 +144,12 @@ def _possible_links(nodes: DataFrame, percent: int) -> DataFrame:
     return _links(_in_blocks(members, "element"), "element", labels)
 
 
-def _filter_of(nodes: DataFrame) -> np.ndarray:
-    """A bitmap of fixed size that has the leading bits of every node."""
-    # Spark's bitmap buckets count from 1.
-    bit = F.shiftrightunsigned("node", 64 - _FILTER_BITS) + 1
-    parts = nodes.select(bit.alias("bit")).groupBy(F.bitmap_bucket_number("bit").alias("part")).agg(
-        F.bitmap_construct_agg(F.bitmap_bit_position("bit")).alias("bits")).collect()
-    flags = np.zeros(1 << _FILTER_BITS, bool)
-    for row in parts:
-        found = np.unpackbits(np.frombuffer(bytes(row.bits), np.uint8), bitorder="little").astype(bool)
-        flags[(row.part - 1) * len(found) : row.part * len(found)] = found
-    return flags
-
-
 def _linked_nodes(docs: DataFrame, clusters: DataFrame, size: int, percent: int) -> DataFrame:
     """Links between nodes of one cluster whose full sets are similar.
 
     ``clusters`` has the ``component`` and the set size ``n`` of each node.
     """
-    wanted = _filter_of(clusters)
+    wanted = membership_bits(clusters, "node")
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in (p for batch in batches for p in slices(batch, "text")):
@@ -171,7 +157,7 @@ def _linked_nodes(docs: DataFrame, clusters: DataFrame, size: int, percent: int)
             for elements in shingle_sets(part.column("text"), size):
                 if len(elements):
                     node = _node(elements)
-                    if wanted[(node & (1 << 64) - 1) >> 64 - _FILTER_BITS]:
+                    if may_contain(wanted, np.array([node])).all():
                         found[node] = elements.tobytes()
             yield pa.record_batch([pa.array(found.keys(), pa.int64()), pa.array(found.values(), pa.binary())], ["node", "elements"])
 

@@ -23,6 +23,11 @@ _INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
 _SPACE = np.zeros(256, bool)
 _SPACE[[9, 10, 11, 12, 13, 32]] = True
 
+# Bytes of words: by default all but white space, or ASCII letters and all beyond ASCII.
+WORD_BYTES = ~_SPACE
+LETTERS = np.zeros(256, bool)
+LETTERS[65:91] = LETTERS[97:123] = LETTERS[128:] = True
+
 
 def mix(x: np.ndarray) -> np.ndarray:
     """Scramble 64-bit values so that every input bit affects every output bit."""
@@ -67,12 +72,12 @@ def text_chunks(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]
         row = end
 
 
-def word_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def word_spans(data: np.ndarray, offsets: np.ndarray, within: np.ndarray = WORD_BYTES) -> tuple[np.ndarray, np.ndarray]:
     """Where each word begins and ends in the bytes of texts that begin at ``offsets``."""
     n = len(data)
     if n == 0:
         return np.zeros(0, np.int64), np.zeros(0, np.int64)
-    space = _SPACE[data]
+    space = ~within[data]
     before = np.empty(n, bool)
     before[0], before[1:] = True, space[:-1]
     after = np.empty(n, bool)
@@ -83,12 +88,14 @@ def word_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nd
     return np.flatnonzero(before & ~space), np.flatnonzero(after & ~space) + 1
 
 
-def hashed_words(data: np.ndarray, offsets: np.ndarray, fold_case: bool = False) -> tuple[np.ndarray, np.ndarray]:
+def hashed_words(
+    data: np.ndarray, offsets: np.ndarray, fold_case: bool = False, within: np.ndarray = WORD_BYTES
+) -> tuple[np.ndarray, np.ndarray]:
     """Hash of every word in order, and where each text's words begin (one more than texts)."""
     n = len(data)
     if n == 0:
         return np.zeros(0, np.uint64), np.zeros(len(offsets), np.int64)
-    starts, ends = word_spans(data, offsets)
+    starts, ends = word_spans(data, offsets, within)
     up, down = powers(n)
     total = np.zeros(n + 1, np.uint64)
     np.cumsum((_FOLDED if fold_case else _BYTE)[data] * up, out=total[1:])

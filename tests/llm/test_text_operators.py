@@ -219,30 +219,31 @@ def test_classifiers_on_unseen_rows(spark, none):
     assert sum((r.p >= 0.5) == bool(r.label) for r in seen) >= 0.95 * len(seen)
     toxic = _labelled(spark, 600, "vileword").withColumn("label", 1 - F.col("label"))
     judge = toxicity.fit_toxicity(toxic.where("key < 400"))
-    seen = judge.scored(toxic.where("key >= 400")).select("label", F.col("score").alias("p")).collect()
+    seen = judge.scored(toxic.where("key >= 400")).select("row.label", F.col("score").alias("p")).collect()
     assert sum((r.p >= 0.3) == bool(r.label) for r in seen) >= 0.95 * len(seen)
     unlabelled = none.select(F.col("doc_id").alias("key"), "text", F.lit(None).cast("int").alias("label"))
-    odd = spark.createDataFrame([(None,), ("",)], "text string")
+    odd = spark.createDataFrame([(1, None), (2, "")], "key int, text string")
     quality_scores = odd.select(quality_classifier.fit_quality(unlabelled).score(F.col("text")).alias("score"))
     for scores in (quality_scores, toxicity.fit_toxicity(unlabelled).scored(odd)):
         found = scores.collect()
         assert len(found) == 2 and all(0 <= r.score <= 1 for r in found)
 
 
-@pytest.mark.parametrize("block_bytes", [1 << 26, 20])
-def test_toxicity_counts_rare_and_unseen_strings(spark, monkeypatch, block_bytes):
-    monkeypatch.setattr(toxicity, "BLOCK_BYTES", block_bytes)
-    # Made-up texts; "qwertz" is in one toxic text only.
-    rows = [(1, "qwertz"), (0, "----ta"), (1, "abcdef"), (0, "abcdef"), (0, "abcdeg"), (0, "abcdeg")]
-    counts = toxicity._counts(spark.createDataFrame(rows, "label int, text string"))
-    # After "abcde", toxic texts have one kind of string in 1, ordinary ones two in 3; f and g share the rest evenly.
-    known = np.log((0.25 + 0.75 * 0.5) / 1) - np.log((0.25 + 1.5 * 0.5) / 3)
-    expected = {"QWERTZ": np.log(0.25 + 0.75 * 0.5) - np.log(0.5), "qwerty": np.log(0.75), "abcdex": np.log(0.75 / 0.5),
-                "abcdef": known, "." * 90 + "abcdef" + "." * 90: known, "unseen": 0.0, "abc": 0.0, "": 0.0, None: 0.0}
-    found = toxicity.ToxicityModel(toxicity._log_ratios(counts)).differences(
-        spark.createDataFrame(list(enumerate(expected)), "key int, text string"))
-    value = {r.key: r.difference for r in found.collect()}
-    assert [value[k] for k in range(len(expected))] == pytest.approx(list(expected.values()))
+def test_toxicity_equals_hand_counts_and_ignores_length(spark, monkeypatch):
+    monkeypatch.setattr(toxicity, "MARGIN", 0.0)
+    # Made-up texts; "vile" is in two toxic ones, "both" in one of each kind.
+    rows = [(1, "Vile, vile both"), (1, "vile"), (0, "both plain"), (0, "plain calm 12")]
+    ratios = toxicity._log_ratios(toxicity._counts(spark.createDataFrame(rows, "label int, text string")))
+    # Two kinds of words are in toxic texts and three in ordinary ones, five in all.
+    vile = np.log(1 + 1.25 / (0.75 * 2 / 5))
+    both = np.log(1 + 0.25 / (0.75 * 2 * 2 / 5)) - np.log(1 + 0.25 / (0.75 * 3 * 2 / 5))
+    model = toxicity.ToxicityModel(ratios.select("word", F.col("ratio").alias("excess")).where("excess > 0"))
+    expected = {"VILE.": vile, "vile unseen": vile / 2, "vile both vile-": (2 * vile + both) / 3, "plain": 0, "é 7": 0, "": 0, None: 0}
+    texts = [*expected, *[f"{t} {t}" for t in list(expected)[:3]]]
+    # Columns of the input may have the names of working columns.
+    found = model.differences(spark.createDataFrame(list(enumerate(texts)), "id int, text string").withColumn("excess", F.lit("own")))
+    value = {r.row.id: r.difference**2 for r in found.collect()}
+    assert [value[k] for k in range(len(texts))] == pytest.approx([*expected.values(), *list(expected.values())[:3]])
 
 
 def test_fingerprints_estimate_similarity(spark, docs):
