@@ -246,13 +246,14 @@ class PieceTable:
         table = [p.replace(_SPACE, " ").encode() for p in self.pieces]
         for k in range(256):
             table[self.first_byte + k] = bytes([k])
-        size = np.array([len(t) for t in table])
+        pieces = pa.array(table, pa.binary())
 
         def texts(rows: pa.Array) -> list[pa.Array]:
-            own = rows.flatten()
+            found = pieces.take(rows.flatten())
+            _, offsets, data = found.buffers()
             n = pc.fill_null(pc.list_value_length(rows), 0).to_numpy(zero_copy_only=False)
-            ends = np.concatenate(([0], np.cumsum(size[own.to_numpy()])))[np.concatenate(([0], np.cumsum(n)))].tolist()
-            raw = b"".join(map(table.__getitem__, own.to_pylist()))
+            ends = np.frombuffer(offsets, np.int32)[np.concatenate(([0], np.cumsum(n)))].tolist() if len(found) else [0] * (len(n) + 1)
+            raw = data.to_pybytes() if len(found) else b""
             # A text begins with the space that encoding put there.
             return [pa.array([raw[a + 1 : b].decode("utf-8", "replace") for a, b in zip(ends[:-1], ends[1:], strict=True)], pa.string())]
 
