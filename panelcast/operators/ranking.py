@@ -64,3 +64,54 @@ def with_later_minimum(df: DataFrame, order_col: str, value_col: str, name: str)
         .withColumn(name, F.least("_local", "_later"))
         .drop("_part", "_local", "_later")
     )
+
+
+def _ranged(df: DataFrame, columns: list[str]) -> DataFrame:
+    """A checkpointed copy in which partition ``_part`` holds one range of ``columns``."""
+    return materialize(df.repartitionByRange(*columns)).withColumn("_part", F.spark_partition_id())
+
+
+def with_neighbours(df: DataFrame, keys: list[str], order: list[str], value: str) -> DataFrame:
+    """Add ``previous`` and ``following``: ``value`` of the rows next to each one among
+    those with equal ``keys`` (NULL equals NULL), in ``order``; NULL at both ends.
+
+    ``value`` must never be NULL.  A key with very many rows spans several partitions;
+    what one of them needs from its neighbours is one row each.
+    """
+    parts = _ranged(df, [*keys, *order])
+    whole, key = F.struct(*keys, *order, F.col(value).alias("_value")), F.struct(*keys)
+    ends = parts.groupBy("_part").agg(F.min(whole).alias("_first"), F.max(whole).alias("_last"))
+    by_part = Window.orderBy("_part")
+    borders = ends.select("_part", F.lag("_last").over(by_part).alias("_before"), F.lead("_first").over(by_part).alias("_after"))
+    local = Window.partitionBy("_part", *keys).orderBy(*order)
+
+    def across(border: str) -> Column:
+        same = F.struct(*[F.col(f"{border}.{k}").alias(k) for k in keys]).eqNullSafe(key)
+        return F.when(same, F.col(f"{border}._value"))
+
+    # One row per partition in it, so a broadcast stays small.
+    return (
+        parts.withColumns({"previous": F.lag(value).over(local), "following": F.lead(value).over(local)})
+        .join(F.broadcast(borders), "_part")
+        .withColumns({"previous": F.coalesce("previous", across("_before")), "following": F.coalesce("following", across("_after"))})
+        .drop("_part", "_before", "_after")
+    )
+
+
+def with_sum_before(df: DataFrame, keys: list[str], order: str, value: str, name: str) -> DataFrame:
+    """Add ``name``: the sum of ``value`` over rows with equal ``keys`` and a strictly smaller ``order``.
+
+    ``order`` is a whole number; it and the ``keys`` must never be NULL.
+    """
+    parts = _ranged(df, [*keys, order])
+    local = Window.partitionBy("_part", *keys).orderBy(order).rangeBetween(Window.unboundedPreceding, -1)
+    earlier = Window.partitionBy(*keys).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    sums = parts.groupBy("_part", *keys).agg(F.sum(value).alias("_own"))
+    # Only the first keys of a partition can go on from an earlier one: one row per partition.
+    carried = sums.select("_part", *keys, F.sum("_own").over(earlier).alias("_carried")).where("_carried IS NOT NULL")
+    return (
+        parts.withColumn(name, F.coalesce(F.sum(value).over(local), F.lit(0)))
+        .join(F.broadcast(carried), ["_part", *keys], "left")
+        .withColumn(name, F.col(name) + F.coalesce("_carried", F.lit(0)))
+        .drop("_part", "_carried")
+    )

@@ -11,7 +11,7 @@ from panelcast.functions.periods import (
     utc_date,
     year_end,
 )
-from panelcast.operators.ranking import with_later_minimum
+from panelcast.operators.ranking import with_later_minimum, with_sum_before
 from panelcast.operators.versions import with_receipt_time
 from panelcast.sources.tables import Tables
 
@@ -19,10 +19,6 @@ DAY_SECONDS = 86_400
 LATE_AFTER_DAYS = 365
 
 
-def _day(ts):
-    return F.floor(F.unix_seconds(ts) / DAY_SECONDS)
-
-
 def resent_files(spark: SparkSession, root: str) -> DataFrame:
     """File names delivered under two or more delivery ids."""
     d = Tables(spark, root).deliveries
@@ -46,32 +42,36 @@ FROM deliveries GROUP BY FILE_NAME HAVING count(*) >= 2
 """
 
 
+def _overtakers(d: DataFrame, late: DataFrame) -> DataFrame:
+    """``(DELIVERY_ID, overtaken_by)``: how many larger ids were received before each late delivery.
+
+    Of two ids, the larger one has a 1 at the highest bit in which they differ, and the bits
+    above it are equal.  So for every bit, ids are grouped by the bits above, and a late id
+    with a 0 there counts the ids with a 1 received earlier in its group.  That takes one row
+    per id and bit, however many deliveries overtook each other.
+    """
+    low, high = d.agg(F.min("DELIVERY_ID"), F.max("DELIVERY_ID")).first()
+    levels = max(1, (high - low).bit_length()) if low is not None else 1
+    place = F.col("DELIVERY_ID") - F.lit(low or 0)
+    ids = d.select("DELIVERY_ID", F.unix_micros("RECEIVED_AT").alias("at"), place.alias("place")).join(
+        late.select("DELIVERY_ID", F.lit(True).alias("late")), "DELIVERY_ID", "left")
+    digits = ids.select("*", F.explode(F.sequence(F.lit(0), F.lit(levels - 1))).alias("level")).select(
+        "DELIVERY_ID", "at", "late", "level",
+        F.expr("shiftright(place, level) & 1").alias("digit"), F.expr("shiftright(shiftright(place, level), 1)").alias("above"))
+    counted = with_sum_before(digits.where("digit = 1 OR late"), ["level", "above"], "at", "digit", "earlier")
+    return counted.where("digit = 0").groupBy("DELIVERY_ID").agg(F.sum("earlier").alias("overtaken_by"))
+
+
 def out_of_order_deliveries(spark: SparkSession, root: str) -> DataFrame:
     """Deliveries received after some delivery with a larger id.
 
     ``later_min`` is the earliest receipt among larger ids; a delivery is late
-    when it arrived after that.  Every delivery that overtook it was received in
-    ``[later_min, RECEIVED_AT)``, so overtakers are found by a band join on
-    receipt day: each late delivery is matched only with deliveries received
-    during its own delay, never with the whole table.
+    when it arrived after that.  Deliveries without a receipt time take no part.
     """
-    d = Tables(spark, root).deliveries.select("DELIVERY_ID", "DATASET", "RECEIVED_AT")
+    d = Tables(spark, root).deliveries.select("DELIVERY_ID", "DATASET", "RECEIVED_AT").where("RECEIVED_AT IS NOT NULL")
     marked = with_later_minimum(d, "DELIVERY_ID", "RECEIVED_AT", "later_min")
     late = marked.where(F.col("RECEIVED_AT") > F.col("later_min"))
-    late_days = late.withColumn(
-        "_day", F.explode(F.sequence(_day(F.col("later_min")), _day(F.col("RECEIVED_AT"))))
-    )
-    others = d.select(
-        F.col("DELIVERY_ID").alias("_eid"), F.col("RECEIVED_AT").alias("_erecv"),
-        _day(F.col("RECEIVED_AT")).alias("_day"),
-    )
-    overtakers = (
-        late_days.join(others, "_day")
-        .where((F.col("_eid") > F.col("DELIVERY_ID")) & (F.col("_erecv") < F.col("RECEIVED_AT")))
-        .groupBy("DELIVERY_ID")
-        .agg(F.count(F.lit(1)).alias("overtaken_by"))
-    )
-    return late.join(overtakers, "DELIVERY_ID").select(
+    return late.join(_overtakers(d, late), "DELIVERY_ID").select(
         "DELIVERY_ID", "DATASET", "RECEIVED_AT", "overtaken_by",
         F.floor(seconds_between(F.col("RECEIVED_AT"), F.col("later_min"))).cast("long").alias("delay_seconds"),
     )

@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from panelcast.operators.ranking import with_neighbours
 from panelcast.operators.versions import latest_versions, with_receipt_time
 from panelcast.runtime import output_path
 from panelcast.sources.tables import Tables
@@ -96,35 +97,23 @@ def revision_summary(spark: SparkSession, root: str) -> DataFrame:
     stamped = with_receipt_time(t.house_price_obs, t.deliveries).where(
         F.col("Value").isNotNull() & ~F.isnan("Value")
     )
-    # Exact repeats of a version collapse first (a partial aggregate), so the
-    # ordered pass below sees each distinct version of a key once.
-    versions = stamped.select(*HOUSE_KEY, "RECEIVED_AT", "DELIVERY_ID", "Value", "FLAG_CODES").distinct()
-    # One sort by key and version order serves every step: the window gives the
-    # previous, first and last value, and the two aggregates below (per key and
-    # value, then per key) reuse the window's partitioning and need neither a
-    # shuffle nor a sort.
-    w = Window.partitionBy(*HOUSE_KEY).orderBy("RECEIVED_AT", "DELIVERY_ID", "Value", "FLAG_CODES")
-    whole = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    steps = versions.select(
+    # Exact repeats of a version collapse first (a partial aggregate), so that
+    # the versions of a key, however many, can be spread over several tasks.
+    order = ["RECEIVED_AT", "DELIVERY_ID", "Value", "FLAG_CODES"]
+    versions = stamped.select(*HOUSE_KEY, *order).distinct()
+    value = F.col("Value")
+    steps = with_neighbours(versions, HOUSE_KEY, order, "Value").select(
         *HOUSE_KEY, "Value",
-        F.abs(F.col("Value") - F.lag("Value").over(w)).alias("_change"),
-        F.first("Value").over(whole).alias("first_value"),
-        F.last("Value").over(whole).alias("last_value"),
-    )
-    per_value = steps.groupBy(*HOUSE_KEY, "Value").agg(
-        F.max("_change").alias("_change"),
-        F.max("first_value").alias("first_value"),
-        F.max("last_value").alias("last_value"),
+        F.abs(value - F.col("previous")).alias("_change"),
+        F.when(F.col("previous").isNull(), value).alias("first_value"),
+        F.when(F.col("following").isNull(), value).alias("last_value"),
     )
+    largest = [F.max(c).alias(c) for c in ("first_value", "last_value", "_change")]
     return (
-        per_value.groupBy(*HOUSE_KEY)
-        .agg(
-            F.max("first_value").alias("first_value"),
-            F.max("last_value").alias("last_value"),
-            F.count(F.lit(1)).alias("n_values"),
-            F.max("_change").alias("max_abs_change"),
-        )
+        steps.groupBy(*HOUSE_KEY, "Value").agg(*largest)
+        .groupBy(*HOUSE_KEY).agg(*largest, F.count(F.lit(1)).alias("n_values"))
         .where(F.col("n_values") >= 2)
+        .select(*HOUSE_KEY, "first_value", "last_value", "n_values", F.col("_change").alias("max_abs_change"))
     )
 
 

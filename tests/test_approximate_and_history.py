@@ -88,7 +88,7 @@ def test_out_of_order_against_brute_force(spark):
     start = datetime(2010, 1, 1, tzinfo=timezone.utc)
     rows = []
     for i in range(300):
-        late = timedelta(days=rng.choice([0, 0, 0, 0, 30, 200]), seconds=rng.randint(0, 86_399))
+        late = timedelta(days=rng.choice([0, 0, 30, 200]), seconds=rng.randint(0, 86_399))
         rows.append((i, "housing", f"f{i}", start + timedelta(days=3 * i) + late, None))
     folder = tempfile.mkdtemp(prefix="deliveries-")
     spark.createDataFrame(rows, DELIVERIES).write.parquet(f"{folder}/deliveries.parquet")

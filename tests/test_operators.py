@@ -13,7 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from panelcast.operators.encoding import count_labels, fit_dictionary
-from panelcast.operators.ranking import with_later_minimum, with_position
+from panelcast.operators.ranking import with_later_minimum, with_neighbours, with_position, with_sum_before
 from panelcast.operators.regression import EmptyTrainingSet, fit_linear, regression_metrics
 from panelcast.operators.versions import latest_versions
 from panelcast.plans import forecast as fc
@@ -151,3 +151,25 @@ def test_fit_does_not_depend_on_how_dictionaries_are_joined(spark, small_root):
         assert shuffled.rows.count() == small.rows.count()
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+
+
+def test_neighbours_and_sums_cross_partition_borders(spark):
+    # One key has most rows, another is NULL; with small partitions the large one spans many.
+    pick = random.Random(5)
+    rows = [(pick.choice([1, 1, 1, 1, 1, 2, 3, None]), k, float(pick.randint(0, 9))) for k in range(600)]
+    df = spark.createDataFrame(rows, "k int, t long, v double")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        beside = with_neighbours(df, ["k"], ["t"], "v")
+        got = {r.t: (r.previous, r.following) for r in beside.collect()}
+        ties = df.where("k IS NOT NULL").withColumn("half", F.expr("t div 2"))
+        sums = {r.t: r.s for r in with_sum_before(ties, ["k"], "half", "v", "s").collect()}
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert len(got) == len(rows)
+    for key in (1, 2, 3, None):
+        own = [(t, v) for k, t, v in rows if k == key]
+        values = [None, *[v for _, v in own], None]
+        assert [got[t] for t, _ in own] == list(zip(values, values[2:], strict=False))
+        assert key is None or all(sums[t] == sum(v for u, v in own if u // 2 < t // 2) for t, _ in own)
+    assert with_neighbours(df.limit(0), ["k"], ["t"], "v").count() == 0

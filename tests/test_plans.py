@@ -46,10 +46,7 @@ def test_snapshot_combines_before_the_shuffle(spark, small_root):
     assert "partial_max" in plan and "partial_count" in plan
 
 
-def test_revision_summary_sorts_once_and_aggregates_by_hash(spark, small_root):
-    # After the repeat-collapsing shuffle, the rows are shuffled once by key;
-    # the window, the per-value and the per-key aggregates all reuse that.
+def test_revision_summary_needs_no_task_with_all_versions_of_a_key(spark, small_root):
     plan = plan_text(snapshots.revision_summary(spark, small_root))
-    assert "SortAggregate" not in plan
-    assert plan.count("Exchange hashpartitioning") == 2
-    assert plan.count("Sort [") == 1
+    windows = [line for line in plan.splitlines() if "Window [" in line and "lag(Value" in line]
+    assert windows and all("[_part#" in line for line in windows)
