@@ -8,15 +8,16 @@ prefixes and rolled up to all shorter ones; every fine prefix then takes its
 shortest ancestor that fits.
 
 Rows with equal keys share all bits of that hash.  Where they alone exceed the
-limit, the splitting goes on with the bits of a hash of the whole row.  What even
-that cannot part, one row above the limit or exact repeats of one, stays a shard
-of its own, marked ``oversized``.  NULL keys hash like a value of their own; an
-empty table has no shards.
+limit, the splitting goes on with the bits of a hash of the whole row, for as many
+passes as it takes.  What even that cannot part, one row above the limit or exact
+repeats of one, stays a shard of its own, marked ``oversized``.  NULL keys hash like
+a value of their own; an empty table has no shards.
 """
 
 from __future__ import annotations
 
 import math
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,22 +35,23 @@ def _leading(value: Column, dropped: Column) -> Column:
 
 
 def _directory(rows: DataFrame, limit: int) -> tuple[DataFrame, int, bool]:
-    """For each ``(shard, fine)`` the bucket it belongs to; the bits of ``fine``; whether all fit."""
+    """For each ``(shard, fine)`` the bucket it belongs to; the bits of ``fine``; whether none can be split further."""
     total = rows.groupBy("shard").agg(F.sum("bytes").alias("b")).agg(F.max("b")).first()[0] or 0
     bits = min(_HASH_BITS, math.ceil(math.log2(max(1.0, total / limit))) + _FINER_BITS)
     fine = rows.groupBy("shard", _leading(F.col("hash"), F.lit(_HASH_BITS - bits)).alias("fine")).agg(
-        F.sum("bytes").alias("bytes"), F.count(F.lit(1)).alias("rows"))
+        F.sum("bytes").alias("bytes"), F.count(F.lit(1)).alias("rows"), F.min("content").alias("low"), F.max("content").alias("high"))
     fine = written(fine, "shard_sizes")
     ancestors = fine.select("*", F.explode(F.sequence(F.lit(0), F.lit(bits))).alias("depth")).withColumn(
         "prefix", _leading(F.col("fine"), F.lit(bits) - F.col("depth")))
     buckets = ancestors.groupBy("shard", "depth", "prefix").agg(
-        F.sum("bytes").alias("shard_bytes"), F.sum("rows").alias("shard_rows"))
-    fits = (F.col("shard_bytes") <= limit) | (F.col("depth") == bits)
-    place = F.struct("depth", "prefix", "shard_bytes", "shard_rows")
+        F.sum("bytes").alias("shard_bytes"), F.sum("rows").alias("shard_rows"),
+        ((F.sum("bytes") <= limit) | (F.min("low") == F.max("high"))).alias("final"))
+    fits = F.col("final") | (F.col("depth") == bits)
+    place = F.struct("depth", "prefix", "shard_bytes", "shard_rows", "final")
     directory = ancestors.select("shard", "fine", "depth", "prefix").join(
         buckets.where(fits), ["shard", "depth", "prefix"]).groupBy("shard", "fine").agg(F.min(place).alias("place"))
     directory = written(directory.select("shard", "fine", "place.*"), "shard_directory")
-    return directory, bits, directory.where(F.col("shard_bytes") > limit).isEmpty()
+    return directory, bits, directory.where(~F.col("final")).isEmpty()
 
 
 def with_shards(df: DataFrame, key: str, size: Column, limit: int = SHARD_BYTES) -> DataFrame:
@@ -58,22 +60,24 @@ def with_shards(df: DataFrame, key: str, size: Column, limit: int = SHARD_BYTES)
     rows = df.select(
         whole_row(df), F.coalesce(size, F.lit(0)).cast("long").alias("bytes"), F.lit("s").alias("shard"),
         F.xxhash64(df[key]).bitwiseAND(positive).alias("hash"),
-        F.xxhash64(*[df[f"`{c}`"] for c in df.columns]).bitwiseAND(positive).alias("next"))
-    placed = []
-    for _ in range(2):
-        directory, bits, fit = _directory(rows.select("shard", "hash", "bytes"), limit)
+        # Hashes skip NULLs, so these count as values of their own.
+        F.xxhash64(*[v for c in df.columns for v in (df[f"`{c}`"], df[f"`{c}`"].isNull())]).bitwiseAND(positive).alias("content"))
+    placed: list[DataFrame] = []
+    done = False
+    while not done:
+        directory, bits, done = _directory(rows.select("shard", "hash", "content", "bytes"), limit)
         name = F.concat("shard", F.when(F.col("depth") > 0, F.lpad(F.bin("prefix"), F.col("depth"), F.lit("0")))
                         .otherwise(F.lit("")))
         found = rows.withColumn("fine", _leading(F.col("hash"), F.lit(_HASH_BITS - bits))).join(
             directory, ["shard", "fine"]).withColumn("shard", name)
-        over = F.col("shard_bytes") > limit
-        last = fit or len(placed) == 1
-        placed.append((found if last else found.where(~over)).select(
-            "row", "bytes", "shard", "shard_bytes", "shard_rows", over.alias("oversized")))
-        if last:
-            break
-        rows = found.where(over).select("row", "bytes", "shard", F.col("next").alias("hash"), "next")
-    return placed[0] if len(placed) == 1 else placed[0].unionByName(placed[1])
+        placed.append((found if done else found.where("final")).select(
+            "row", "bytes", "shard", "shard_bytes", "shard_rows", (F.col("shard_bytes") > limit).alias("oversized")))
+        # Each pass hashes anew, as the last one used up the leading bits.
+        again = F.xxhash64(F.lit(len(placed)), "content").bitwiseAND(positive)
+        rows = found.where(~F.col("final")).select("row", "bytes", "shard", again.alias("hash"), "content")
+        if not done:
+            rows = written(rows, "oversized_shards")
+    return reduce(DataFrame.unionByName, placed)
 
 
 def write_shards(df: DataFrame, key: str, size: Column, path: str, limit: int = SHARD_BYTES) -> None:

@@ -277,12 +277,25 @@ def test_shards_fit_and_hold_every_row(spark, docs, none, tmp_path):
     assert all(total[r.shard] == r.shard_bytes and r.oversized == (r.shard_bytes > 1500) for r in placed)
     names = sorted(total)
     assert not any(b.startswith(a) for a, b in zip(names, names[1:], strict=False))
-    assert all(r.bytes > 750 for r in placed if r.oversized)
+    # Shards above the limit hold one row or exact repeats of one.
+    whole = {r.shard: {tuple(o.row) for o in placed if o.shard == r.shard} for r in placed if r.oversized}
+    assert all(len(v) == 1 for v in whole.values())
     sharding.write_shards(docs, "doc_id", size, str(tmp_path / "shards"), limit=1500)
     assert spark.read.parquet(str(tmp_path / "shards")).count() == docs.count()
     assert sharding.with_shards(none, "doc_id", size).count() == 0
 
 
+def test_a_hot_key_is_split_until_its_shards_fit(spark, monkeypatch):
+    # With few bits a pass, rows of one key need several passes.
+    monkeypatch.setattr(sharding, "_FINER_BITS", 0)
+    rows = spark.createDataFrame([(1, "x" * 10 + str(k)) for k in range(400)] + [(1, "repeat" * 9)] * 5, "k int, text string")
+    placed = sharding.with_shards(rows, "k", F.octet_length("text"), limit=40).collect()
+    assert len(placed) == 405 and len({r.row.text for r in placed}) == 401
+    assert {r.row.text for r in placed if r.oversized} == {"repeat" * 9}
+    names = sorted({r.shard for r in placed})
+    assert not any(b.startswith(a) for a, b in zip(names, names[1:], strict=False))
+
+
 def test_only_maximal_conversations_are_rendered(spark):
     a = [("user", "hi"), ("assistant", "hello"), ("user", None), (None, "x<|im_end|>")]
     log = {1: a[:2], 2: a, 3: a, 4: a[:1] + [("assistant", "other")], 5: [("user", "hello")]}
