@@ -140,6 +140,46 @@ FROM s GROUP BY {HOUSE_KEY_SQL} HAVING count(DISTINCT Value) >= 2
 """
 
 
+def observation_history(spark: SparkSession, root: str) -> DataFrame:
+    """Every value a housing observation ever had, with the time from which until which it was valid.
+
+    A period starts with the delivery that changed the value or its flags, and ends where
+    the key's next one starts; ``valid_to`` is NULL while it lasts.  Deliveries that repeat
+    what was known add nothing.  A missing value is a state like any other.  Rows without a
+    known receipt time are left out.  The history is written as a table and read back.
+    """
+    t = Tables(spark, root)
+    known = t.deliveries.where("RECEIVED_AT IS NOT NULL")
+    stamped = with_receipt_time(t.house_price_obs, known, how="inner")
+    # Of what arrived at the same moment, the latest version counts.
+    latest = F.max(F.struct("DELIVERY_ID", "Value", "FLAG_CODES")).alias("latest")
+    states = stamped.groupBy(*HOUSE_KEY, F.col("RECEIVED_AT").alias("valid_from")).agg(latest).select(
+        *HOUSE_KEY, "valid_from", F.struct("latest.Value", "latest.FLAG_CODES").alias("state"))
+    changes = with_neighbours(states, HOUSE_KEY, ["valid_from"], "state").where(
+        "previous IS NULL OR NOT previous <=> state").drop("previous", "following")
+    periods = with_neighbours(changes, HOUSE_KEY, ["valid_from"], "valid_from")
+    path = output_path(spark, root, "observation_history")
+    periods.select(*HOUSE_KEY, "state.*", "valid_from", F.col("following").alias("valid_to")).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
+OBSERVATION_HISTORY_SQL = f"""
+WITH s AS (
+  SELECT {HOUSE_KEY_SQL}, Value, FLAG_CODES, RECEIVED_AT FROM (
+    SELECT *, {VERSION_RANK_SQL.format(key=HOUSE_KEY_SQL + ', RECEIVED_AT')} AS rn
+    FROM house_price_obs JOIN deliveries USING (DELIVERY_ID) WHERE RECEIVED_AT IS NOT NULL
+  ) WHERE rn = 1
+), c AS (
+  SELECT *, row_number() OVER w = 1 OR Value IS DISTINCT FROM lag(Value) OVER w
+            OR FLAG_CODES IS DISTINCT FROM lag(FLAG_CODES) OVER w AS changed
+  FROM s WINDOW w AS (PARTITION BY {HOUSE_KEY_SQL} ORDER BY RECEIVED_AT)
+)
+SELECT {HOUSE_KEY_SQL}, Value, FLAG_CODES, RECEIVED_AT AS valid_from,
+       lead(RECEIVED_AT) OVER (PARTITION BY {HOUSE_KEY_SQL} ORDER BY RECEIVED_AT) AS valid_to
+FROM c WHERE changed
+"""
+
+
 def dedupe_house_obs(spark: SparkSession, root: str) -> DataFrame:
     """House observations with exact repeats removed, written as a table and read back.
 

@@ -45,6 +45,7 @@ CASES = [
     (snapshots.latest_wage_snapshot, snapshots.LATEST_WAGE_SNAPSHOT_SQL),
     (snapshots.as_of_house_snapshot, snapshots.AS_OF_HOUSE_SNAPSHOT_SQL),
     (snapshots.revision_summary, snapshots.REVISION_SUMMARY_SQL),
+    (snapshots.observation_history, snapshots.OBSERVATION_HISTORY_SQL),
     (snapshots.dedupe_house_obs, snapshots.DEDUPE_HOUSE_OBS_SQL),
     (snapshots.exact_duplicate_rows, snapshots.EXACT_DUPLICATE_ROWS_SQL),
     (incremental.incremental_house_upsert, snapshots.CURRENT_HOUSE_PANEL_SQL),
