@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import glob
+
+import pytest
+
 from panelcast.plans import forecast as fc
 from panelcast.plans import housing, panels, snapshots
 from panelcast.sources.tables import Tables
@@ -50,3 +54,12 @@ def test_revision_summary_needs_no_task_with_all_versions_of_a_key(spark, small_
     plan = plan_text(snapshots.revision_summary(spark, small_root))
     windows = [line for line in plan.splitlines() if "Window [" in line and "lag(Value" in line]
     assert windows and all("[_part#" in line for line in windows)
+
+
+@pytest.mark.parametrize("report", [snapshots.observation_history])
+def test_reports_on_versions_write_no_checkpoints(spark, small_root, report):
+    # A checkpoint holds its rows uncompressed, many times the size of the table.
+    folder = f"{spark.sparkContext.getCheckpointDir().removeprefix('file:')}/rdd-*"
+    before = set(glob.glob(folder))
+    assert report(spark, small_root).count() > 0
+    assert set(glob.glob(folder)) <= before
