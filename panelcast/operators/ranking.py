@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from panelcast.runtime import materialize
+from panelcast.runtime import materialize, stored
 
 _LOW_BITS = (1 << 33) - 1  # monotonically_increasing_id keeps the row offset in its low 33 bits
 
@@ -67,8 +67,13 @@ def with_later_minimum(df: DataFrame, order_col: str, value_col: str, name: str)
 
 
 def _ranged(df: DataFrame, columns: list[str]) -> DataFrame:
-    """A checkpointed copy in which partition ``_part`` holds one range of ``columns``."""
-    return materialize(df.repartitionByRange(*columns)).withColumn("_part", F.spark_partition_id())
+    """A written copy in which the rows of ``_part`` hold one range of ``columns``.
+
+    Sorted rows take little room in files, and when they are shuffled again: a checkpoint
+    would hold them uncompressed.
+    """
+    ranges = df.repartitionByRange(*columns).sortWithinPartitions(*columns)
+    return stored(ranges.withColumn("_part", F.spark_partition_id()), "ranges")
 
 
 def with_neighbours(df: DataFrame, keys: list[str], order: list[str], value: str) -> DataFrame:

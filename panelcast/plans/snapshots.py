@@ -7,6 +7,7 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from panelcast.operators.copies import join_close_copies
 from panelcast.operators.ranking import with_neighbours
 from panelcast.operators.versions import latest_versions, with_receipt_time
 from panelcast.runtime import output_path
@@ -97,12 +98,13 @@ def revision_summary(spark: SparkSession, root: str) -> DataFrame:
     stamped = with_receipt_time(t.house_price_obs, t.deliveries).where(
         F.col("Value").isNotNull() & ~F.isnan("Value")
     )
-    # Exact repeats of a version collapse first (a partial aggregate), so that
-    # the versions of a key, however many, can be spread over several tasks.
-    order = ["RECEIVED_AT", "DELIVERY_ID", "Value", "FLAG_CODES"]
-    versions = stamped.select(*HOUSE_KEY, *order).distinct()
+    # Flags only order versions of equal value, and neither they nor exact repeats change anything.
+    order = ["RECEIVED_AT", "DELIVERY_ID", "Value"]
+    versions = join_close_copies(stamped.select(*HOUSE_KEY, *order)).drop("copies")
     value = F.col("Value")
-    steps = with_neighbours(versions, HOUSE_KEY, order, "Value").select(
+    # Versions that repeat the value before them add nothing, unless they are the last.
+    steps = with_neighbours(versions, HOUSE_KEY, order, "Value").where(
+        "previous IS NULL OR following IS NULL OR previous <> Value").select(
         *HOUSE_KEY, "Value",
         F.abs(value - F.col("previous")).alias("_change"),
         F.when(F.col("previous").isNull(), value).alias("first_value"),

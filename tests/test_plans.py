@@ -56,7 +56,7 @@ def test_revision_summary_needs_no_task_with_all_versions_of_a_key(spark, small_
     assert windows and all("[_part#" in line for line in windows)
 
 
-@pytest.mark.parametrize("report", [snapshots.observation_history])
+@pytest.mark.parametrize("report", [snapshots.observation_history, snapshots.revision_summary])
 def test_reports_on_versions_write_no_checkpoints(spark, small_root, report):
     # A checkpoint holds its rows uncompressed, many times the size of the table.
     folder = f"{spark.sparkContext.getCheckpointDir().removeprefix('file:')}/rdd-*"
