@@ -7,7 +7,7 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from panelcast.operators.copies import join_close_copies
+from panelcast.operators.copies import join_close_copies, with_copies
 from panelcast.operators.ranking import with_neighbours
 from panelcast.operators.versions import latest_versions, with_receipt_time
 from panelcast.runtime import output_path
@@ -205,8 +205,7 @@ def exact_duplicate_rows(spark: SparkSession, root: str) -> DataFrame:
 
     def repeats(name: str, df: DataFrame) -> DataFrame:
         return (
-            df.groupBy(*df.columns)
-            .agg(F.count(F.lit(1)).alias("copies"))
+            with_copies(df)
             .where(F.col("copies") > 1)
             .select(
                 F.lit(name).alias("table_name"), "LOCATION",

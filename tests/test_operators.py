@@ -12,6 +12,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from panelcast.operators.copies import with_copies
 from panelcast.operators.encoding import count_labels, fit_dictionary
 from panelcast.operators.ranking import with_later_minimum, with_neighbours, with_position, with_sum_before
 from panelcast.operators.regression import EmptyTrainingSet, fit_linear, regression_metrics
@@ -173,3 +174,11 @@ def test_neighbours_and_sums_cross_partition_borders(spark):
         assert [got[t] for t, _ in own] == list(zip(values, values[2:], strict=False))
         assert key is None or all(sums[t] == sum(v for u, v in own if u // 2 < t // 2) for t, _ in own)
     assert with_neighbours(df.limit(0), ["k"], ["t"], "v").count() == 0
+
+
+def test_copies_are_counted_across_partitions(spark):
+    rows = [(None, float("nan")), ("a", 0.0), ("a", None), *[("b", 1.0)] * 50]
+    df = spark.createDataFrame(rows * 7, "k string, v double").repartition(5)
+    assert {(r.k, str(r.v)): r.copies for r in with_copies(df).collect()} == {
+        (None, "nan"): 7, ("a", "0.0"): 7, ("a", "None"): 7, ("b", "1.0"): 350}
+    assert with_copies(df.limit(0)).count() == 0

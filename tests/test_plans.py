@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import glob
+import re
 
 import pytest
 
@@ -63,3 +64,9 @@ def test_reports_on_versions_write_no_checkpoints(spark, small_root, report):
     before = set(glob.glob(folder))
     assert report(spark, small_root).count() > 0
     assert set(glob.glob(folder)) <= before
+
+
+def test_no_task_looks_for_copies_in_all_it_reads(spark, small_root):
+    plan = plan_text(snapshots.exact_duplicate_rows(spark, small_root))
+    # An aggregate between an exchange and the scan below it would hold every row read.
+    assert "Exchange" in plan and not re.search("Exchange(?:(?!FileScan).)*HashAggregate", plan, re.DOTALL)
