@@ -192,7 +192,7 @@ def dedupe_house_obs(spark: SparkSession, root: str) -> DataFrame:
     """
     t = Tables(spark, root)
     path = output_path(spark, root, "dedupe_house_obs")
-    t.house_price_obs.dropDuplicates().write.mode("overwrite").parquet(path)
+    with_copies(t.house_price_obs).drop("copies").write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 
 
