@@ -9,6 +9,7 @@ import os
 import random
 import re
 import zlib
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -233,11 +234,12 @@ def test_toxicity_equals_hand_counts_and_ignores_length(spark, monkeypatch):
     monkeypatch.setattr(toxicity, "MARGIN", 0.0)
     # Made-up texts; "vile" is in two toxic ones, "both" in one of each kind.
     rows = [(1, "Vile, vile both"), (1, "vile"), (0, "both plain"), (0, "plain calm 12")]
-    ratios = toxicity._log_ratios(toxicity._counts(spark.createDataFrame(rows, "label int, text string")))
+    counts = toxicity._counts(spark.createDataFrame(rows, "label int, text string"))
+    # "vile" comes after two things, itself and the start of a text; "both" after one in each kind.
     # Two kinds of words are in toxic texts and three in ordinary ones, five in all.
     vile = np.log(1 + 1.25 / (0.75 * 2 / 5))
     both = np.log(1 + 0.25 / (0.75 * 2 * 2 / 5)) - np.log(1 + 0.25 / (0.75 * 3 * 2 / 5))
-    model = toxicity.ToxicityModel(ratios.select("word", F.col("ratio").alias("excess")).where("excess > 0"))
+    model = toxicity.ToxicityModel(toxicity._excesses(counts))
     expected = {"VILE.": vile, "vile unseen": vile / 2, "vile both vile-": (2 * vile + both) / 3, "plain": 0, "é 7": 0, "": 0, None: 0}
     texts = [*expected, *[f"{t} {t}" for t in list(expected)[:3]]]
     # Columns of the input may have the names of working columns.
@@ -246,6 +248,35 @@ def test_toxicity_equals_hand_counts_and_ignores_length(spark, monkeypatch):
     assert [value[k] for k in range(len(texts))] == pytest.approx([*expected.values(), *list(expected.values())[:3]])
 
 
+def test_toxicity_weighs_words_by_what_comes_before_them(spark, monkeypatch):
+    monkeypatch.setattr(toxicity, "MARGIN", 0.25)
+    monkeypatch.setattr(toxicity, "PAIR_DISCOUNT", 1.75)
+    pick = random.Random(4)
+    texts = [" ".join(pick.choices("abcdefgh", weights=(9, 7, 5, 4, 3, 2, 1, 1), k=pick.randint(1, 6))) for _ in range(60)]
+    label = [int(pick.random() < 0.2 + 0.6 * ("a b" in t)) for t in texts]
+
+    def pairs(text):
+        words = text.split()
+        return list(zip(["", *words], words, strict=False))
+
+    held = [Counter(p for t, k in zip(texts, label, strict=True) if k == kind for p in set(pairs(t))) for kind in (0, 1)]
+    before = [Counter(w for _, w in h) for h in held]
+
+    def logs(kind, v, w):
+        """Log-probability of ``w`` after ``v``, less that of a word never counted."""
+        rest = 0.75 * len(before[kind]) * sum(w in b for b in before) / sum(map(len, before))
+        alone = max(before[kind][w] - 0.75, 0) + rest
+        left = sum(min(n, 1.75) for (a, _), n in held[kind].items() if a == v)
+        pair = max(held[kind][v, w] - 1.75, 0) / (left * alone / before[kind].total()) if left else 0
+        return np.log(alone / rest) + np.log1p(pair)
+
+    rows = spark.createDataFrame(list(zip(range(60), label, texts, strict=True)), "id int, label int, text string")
+    model = toxicity.ToxicityModel(toxicity._excesses(toxicity._counts(rows)))
+    found = {r.row.id: r.difference**2 for r in model.differences(rows.select("id", "text")).collect()}
+    expected = [sum(max(logs(1, *p) - logs(0, *p) - 0.25, 0) for p in pairs(t)) / len(pairs(t)) for t in texts]
+    assert max(expected) > 0 and [found[k] for k in range(60)] == pytest.approx(expected)
+
+
 def test_fingerprints_estimate_similarity(spark, docs):
     pick = random.Random(9)
     words = [f"w{pick.randint(0, 10**6)}" for _ in range(1200)]
