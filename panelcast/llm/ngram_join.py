@@ -135,7 +135,8 @@ def _possible_links(nodes: DataFrame, percent: int) -> DataFrame:
     # Elements shared by the same nodes make equal groups, of which one is enough.
     groups = shared.groupBy("members", "who").agg(F.min("element").alias("element")).drop("who")
     sized = groups.select("element", (F.col("members") / BLOCK).alias("blocks"))
-    members = dealt.join(sized, "element").join(nodes.select("node", "n", "signature"), "node")
+    # Groups grow with the texts, so both sides are shuffled at every size.
+    members = dealt.join(sized.hint("merge"), "element").join(nodes.select("node", "n", "signature"), "node")
 
     def labels(group: pa.RecordBatch) -> np.ndarray:
         bits, offsets = binary_rows(group.column("signature"))

@@ -11,8 +11,9 @@ from __future__ import annotations
 
 import numpy as np
 
-# A signature has the power of two from this on that gives each element four bits.
-SIGNATURE_BITS = 2048
+# A signature has the power of two from this on that gives each element two bits.  That is
+# enough to tell unrelated sets apart, and longer ones cost more to move.
+SIGNATURE_BITS = 64
 # Signatures compared at once are shortened to fit this.
 _MATRIX_BYTES = 1 << 25
 _FANOUT = 8
@@ -21,7 +22,7 @@ _SLICE = 1 << 14
 
 def signature(elements: np.ndarray) -> np.ndarray:
     """Bitmap of a set of 64-bit hashes, as bytes."""
-    bits = np.zeros(max(SIGNATURE_BITS, 1 << (4 * len(elements) - 1).bit_length()), bool)
+    bits = np.zeros(max(SIGNATURE_BITS, 1 << (2 * len(elements) - 1).bit_length()), bool)
     bits[(elements >> np.uint64(20)) % np.uint64(len(bits))] = True
     return np.packbits(bits)
 

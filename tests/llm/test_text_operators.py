@@ -192,6 +192,16 @@ def test_text_statistics_and_base_rule(docs, none):
     assert quality_rules.judged(none, quality_rules.DecisionList()).count() == 0
 
 
+def test_short_signatures_tell_unrelated_sets_apart():
+    pick = np.random.default_rng(5)
+    sets = [pick.integers(0, 1 << 63, 1000, np.uint64) for _ in range(40)]
+    sets += [np.concatenate((s[50:], pick.integers(0, 1 << 63, 50, np.uint64))) for s in sets]
+    signatures = [signature(s) for s in sets]
+    assert max(map(len, signatures)) <= 1000 * 4 / 8
+    groups = possible_groups(np.full(80, 1000), [np.frombuffer(s.tobytes(), np.uint8) for s in signatures], 85)
+    assert (groups[:40] == groups[40:]).all() and len(set(groups.tolist())) == 40
+
+
 def _labelled(spark, n: int, bad: str):
     pick = random.Random(2)
     words = ["".join(pick.choices("abcdefgh", k=5)) for _ in range(400)]
