@@ -3,7 +3,8 @@
 1. Every text becomes a set of hashed shingles.  Texts with equal sets are one node.
 2. Similar sets share an element among their first few in any fixed order, so each
    node is dealt to the elements of such a prefix.  Elements found in many documents
-   come last in the order, which keeps the groups small.
+   come last in the order, which keeps the groups small.  Nodes too far apart in size
+   to be similar leave the group at once.
 3. Inside each group a signature tree finds which nodes may be similar.
 4. Nodes connected that way meet once more with their full sets, and exact
    intersection sizes decide which are linked.
@@ -24,7 +25,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from panelcast.llm.common import may_contain, membership_bits, slices, written
@@ -127,22 +128,40 @@ def _links(rows: DataFrame, group: str, labels: Callable[[pa.RecordBatch], np.nd
     return rows.mapInArrow(join, "a long, b long").where("a <> b").distinct()
 
 
+def _members(nodes: DataFrame, percent: int) -> DataFrame:
+    """``(element, node)`` for nodes that may have a similar one with the same prefix element.
+
+    The first element that two sets share tells how many they can share at all: no more
+    than either has from there on.  So a set can say how large a partner may be, and most
+    sets that meet by chance are too far apart in size for that.
+    """
+    dealt = nodes.select("node", "n", F.posexplode("prefix").alias("place", "element")).repartition("element")
+    size = percent * F.col("n")
+    sized = dealt.select("element", "node", size.alias("size"), ((100 + percent) * (F.col("n") - F.col("place")) - size).alias("most"))
+    by_size = Window.partitionBy("element").orderBy("size", "node")
+    smaller = by_size.rowsBetween(Window.unboundedPreceding, -1)
+    has_larger = F.lead("size").over(by_size) <= F.col("most")
+    has_smaller = (F.max("most").over(smaller) >= F.col("size")) & (F.min("size").over(smaller) <= F.col("most"))
+    return sized.withColumns({"has_larger": has_larger, "has_smaller": has_smaller}).where(
+        "has_larger OR has_smaller").select("element", "node")
+
+
 def _possible_links(nodes: DataFrame, percent: int) -> DataFrame:
     """Links between nodes that share a prefix element and may be similar by signature."""
-    dealt = nodes.select("node", F.explode("prefix").alias("element"))
-    shared = dealt.groupBy("element").agg(
+    members = written(_members(nodes, percent), "shingle_groups")
+    shared = members.groupBy("element").agg(
         F.count(F.lit(1)).alias("members"), F.bit_xor(F.xxhash64("node")).alias("who")).where("members > 1")
     # Elements shared by the same nodes make equal groups, of which one is enough.
     groups = shared.groupBy("members", "who").agg(F.min("element").alias("element")).drop("who")
     sized = groups.select("element", (F.col("members") / BLOCK).alias("blocks"))
     # Groups grow with the texts, so both sides are shuffled at every size.
-    members = dealt.join(sized.hint("merge"), "element").join(nodes.select("node", "n", "signature"), "node")
+    described = members.join(sized.hint("merge"), "element").join(nodes.select("node", "n", "signature").hint("merge"), "node")
 
     def labels(group: pa.RecordBatch) -> np.ndarray:
         bits, offsets = binary_rows(group.column("signature"))
         return possible_groups(group.column("n").to_numpy(), np.split(bits, offsets[1:-1]), percent)
 
-    return _links(_in_blocks(members, "element"), "element", labels)
+    return _links(_in_blocks(described, "element"), "element", labels)
 
 
 def _linked_nodes(docs: DataFrame, clusters: DataFrame, size: int, percent: int) -> DataFrame:
