@@ -31,6 +31,7 @@ from panelcast.llm import (
     signature_tree,
     toxicity,
 )
+from panelcast.llm.calibration import fit_logistic, logistic
 from panelcast.llm.sentence_pieces import PieceTable
 from panelcast.llm.signature_tree import possible_groups, signature
 from panelcast.llm.suffix_intervals import repeated_windows
@@ -84,6 +85,13 @@ def test_similar_documents_equal_brute_force(docs, none, monkeypatch, block):
     assert ngram_join.similar_documents(none).count() == 0
 
 
+def test_sets_that_meet_by_chance_go_no_further(spark):
+    # Node 3 is too large for 1 and 2; 4 and 5 first share an element late in both sets.
+    rows = [(1, 100, [7, 8]), (2, 100, [7, 9]), (3, 200, [7]), (4, 100, [*range(20, 29), 50]), (5, 100, [*range(30, 39), 50])]
+    nodes = spark.createDataFrame(rows, "node long, n long, prefix array<long>")
+    assert sorted(ngram_join._members(nodes, 85).collect()) == [(7, 1), (7, 2)]
+
+
 @pytest.mark.parametrize("matrix_bytes", [1 << 25, 1 << 17])
 def test_signature_tree_loses_no_similar_pair(monkeypatch, matrix_bytes):
     monkeypatch.setattr(signature_tree, "_MATRIX_BYTES", matrix_bytes)
@@ -240,6 +248,15 @@ def test_classifiers_on_unseen_rows(spark, none):
         assert len(found) == 2 and all(0 <= r.score <= 1 for r in found)
 
 
+def test_a_rare_class_does_not_upset_the_probabilities():
+    label = np.repeat([0, 1], [5, 195])
+    margins = np.concatenate((np.linspace(-1.1, -0.9, 4), [1.0], np.linspace(0.9, 1.1, 195)))
+    found = logistic(margins, *fit_logistic(margins, label))
+    assert (found[:4] < 0.5).all() and (found[4:] > 0.9).all()
+    # At the best curve the probabilities add up to the number of good texts.
+    assert abs(found.sum() - 195) < 0.1
+
+
 def test_toxicity_equals_hand_counts_and_ignores_length(spark, monkeypatch):
     monkeypatch.setattr(toxicity, "MARGIN", 0.0)
     # Made-up texts; "vile" is in two toxic ones, "both" in one of each kind.
